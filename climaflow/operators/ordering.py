@@ -23,26 +23,31 @@ def _all_present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def _pick(df: DataFrame, key: list[str], sort_keys: list[Column], agg) -> DataFrame:
-    """One row per key chosen by ``agg`` (min or max) over a sort-key struct."""
-    payload = [c for c in df.columns if c not in key]
+def _pick(df: DataFrame, key: list[Column], sort_keys: list[Column], agg) -> DataFrame:
+    """One row per grouping ``key`` chosen by ``agg`` (min or max) over a sort-key struct."""
+    payload = df.columns
     packed = F.struct(*[k.alias(f"_s{i}") for i, k in enumerate(sort_keys)], *payload)
     chosen = df.groupBy(*key).agg(agg(packed).alias("_pick"))
-    return chosen.select(*[F.col(c) if c in key else F.col(f"_pick.{c}").alias(c) for c in df.columns])
+    return chosen.select(*[F.col(f"_pick.{c}").alias(c) for c in payload])
 
 
-def first_per_key(df: DataFrame, key: list[str], order: list[str], keep_null_keys: bool = True) -> DataFrame:
+def first_per_key(df: DataFrame, key: list[str], order: list[str], keep_null_keys: bool = True,
+                  row_id: list[str] | None = None) -> DataFrame:
     """Keeps the first row per key in ascending ``order``; later rows are dropped.
 
-    The choice is an aggregation, so a hot key is reduced map-side before the
-    shuffle.  Rows with a NULL key part never conflict and are all kept
-    (``keep_null_keys``) or all dropped.  ``order`` must not be NULL.
+    The choice is one aggregation, so a hot key is reduced map-side before
+    the shuffle and the input is read once.  Rows with a NULL key part never
+    conflict: they are grouped by ``row_id`` instead (which collapses exact
+    copies of one record) or, without ``row_id``, by ``order``.  With
+    ``keep_null_keys=False`` they are dropped.  ``order`` must not be NULL.
     """
     full = _all_present(key)
-    firsts = _pick(df.where(full), key, [F.col(c) for c in order], F.min)
     if not keep_null_keys:
-        return firsts
-    return firsts.unionByName(df.where(~full))
+        return _pick(df.where(full), [F.col(k) for k in key], [F.col(c) for c in order], F.min)
+    own = row_id or order
+    groups = [F.when(full, F.col(k)).alias(f"_gk_{k}") for k in key]
+    groups += [F.when(~full, F.col(c)).alias(f"_gr_{c}") for c in own]
+    return _pick(df, groups, [F.col(c) for c in order], F.min)
 
 
 def latest_per_key(df: DataFrame, key: list[str], ts: str = "timestamp", tie: str = "id",
@@ -50,7 +55,7 @@ def latest_per_key(df: DataFrame, key: list[str], ts: str = "timestamp", tie: st
     """The row with the greatest ``ts`` per key; NULL ``ts`` ranks last, ties to smaller ``tie``."""
     src = df.where(_all_present(key)) if skip_null_keys else df
     sort_keys = [F.col(ts).isNull(), -F.col(ts), F.col(tie)]
-    return _pick(src, key, sort_keys, F.min)
+    return _pick(src, [F.col(k) for k in key], sort_keys, F.min)
 
 
 def number_rows(df: DataFrame, order: list[Column], within: list[str] | tuple = (),

@@ -26,23 +26,18 @@ def new_readings(incoming: DataFrame, stored: DataFrame | None, order: list[str]
                  record_id: list[str] | None = None) -> DataFrame:
     """Incoming rows whose key is neither stored nor taken by an earlier incoming row.
 
-    With ``stored=None`` this is plain first-wins de-duplication.
-
-    ``order`` defines "earlier" and must be unique per record.  Landing
-    copies of one record (same ``record_id``) collapse to one row: for keyed
-    rows the first-wins choice does it, for NULL-key rows an explicit
-    de-duplication on ``record_id``.
+    With ``stored=None`` this is plain first-wins de-duplication.  ``order``
+    defines "earlier" and must be unique per record.  Landing copies of one
+    record (same ``record_id``) collapse to one row: keyed rows by the
+    first-wins choice, NULL-key rows by grouping on ``record_id``; both
+    happen in one aggregation, so the input is parsed and read once.  The
+    anti-join keeps NULL-key rows by itself, since a NULL never matches.
     """
     key = key or KEY
-    full = _full(key)
-    firsts = first_per_key(incoming.where(full), key, order, keep_null_keys=False)
-    fresh = firsts
-    if stored is not None:
-        fresh = firsts.join(stored.select(*key).where(full), on=key, how="left_anti")
-    unkeyed = incoming.where(~full)
-    if record_id:
-        unkeyed = unkeyed.dropDuplicates(record_id)
-    return fresh.unionByName(unkeyed)
+    firsts = first_per_key(incoming, key, order, row_id=record_id)
+    if stored is None:
+        return firsts
+    return firsts.join(stored.select(*key).where(_full(key)), on=key, how="left_anti")
 
 
 def next_id(stored: DataFrame) -> int:

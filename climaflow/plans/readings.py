@@ -36,7 +36,7 @@ def export_json_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_first_wins(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first stored weather reading per (city, timestamp), in id order."""
-    return first_per_key(table(spark, source_dir, "weather_readings"), ["city", "timestamp"], ["id"])
+    return first_per_key(table(spark, source_dir, "weather_readings"), ["city", "timestamp"], ["id"], row_id=["id"])
 
 
 def dedupe_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def dedupe_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     A unique constraint on the timestamp alone behaves like this: of two
     cities reporting in the same second, only the first stored survives.
     """
-    return first_per_key(table(spark, source_dir, "weather_readings"), ["timestamp"], ["id"])
+    return first_per_key(table(spark, source_dir, "weather_readings"), ["timestamp"], ["id"], row_id=["id"])
 
 
 def reading_table_scan(spark: SparkSession, source_dir: str, id_ranges: int = 4) -> DataFrame:
