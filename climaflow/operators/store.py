@@ -40,6 +40,21 @@ def new_readings(incoming: DataFrame, stored: DataFrame | None, order: list[str]
     return firsts.join(stored.select(*key).where(_full(key)), on=key, how="left_anti")
 
 
+def stored_in_range(stored: DataFrame, incoming: DataFrame, column: str = "timestamp") -> DataFrame:
+    """Stored rows that can share a key with ``incoming``: those inside its ``column`` range.
+
+    One small aggregate over the incoming rows gives the range; the
+    predicate reaches the Parquet scan of the store, whose row groups are
+    skipped by their min/max statistics.  Stores are appended roughly in
+    time order, so a batch touches few row groups even when it carries
+    late readings.
+    """
+    bounds = incoming.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col(column).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+
+
 def next_id(stored: DataFrame) -> int:
     """The largest stored id (0 for an empty store); one scalar reaches the driver."""
     top = stored.agg(F.max("id").alias("m")).first()
