@@ -1,4 +1,4 @@
-"""DuckDB statements that state what some jobs return, used to test them.
+"""DuckDB statements of what some jobs return, used to test them.
 
 Each ``sql/<job>.sql`` file is a query over the landed tables registered as
 views under their table names.  Jobs whose result depends on JSON parsing
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
-    """Job name -> SQL text for every job with a reference statement."""
+def expected_queries() -> dict[str, str]:
+    """Job name -> SQL text for every job with an expected statement."""
     folder = resources.files("climaflow.plans") / "sql"
     return {f.name[: -len(".sql")]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
