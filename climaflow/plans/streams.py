@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaflow.plans.common import table_path
-from climaflow.schemas import AIR, LOG_SCHEMA, WEATHER, WEATHER_TOPIC, Feed
+from climaflow.schemas import AIR, WEATHER, WEATHER_TOPIC, Feed
 from climaflow.session import run_folder
 from climaflow.sources.tables import ReadingStore
 from climaflow.streaming import jobs as S
@@ -133,5 +133,3 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     ingest_stream(spark, log_stream(spark, source_dir), stores, run)
     return appended_readings(spark, stores)
 
-
-__all__ = ["LOG_SCHEMA"]

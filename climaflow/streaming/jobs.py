@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from climaflow.operators import messages as M
 from climaflow.operators.rollups import running_average
 from climaflow.plans.ingest import ingest_messages
-from climaflow.schemas import AIR, FEEDS, WEATHER, Feed
+from climaflow.schemas import FEEDS, Feed
 from climaflow.sources.tables import ReadingStore
 
 
@@ -129,6 +129,3 @@ def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, Readi
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     return trigger.apply(writer).start()
 
-
-__all__ = ["Trigger", "DRAIN", "parsed_rows", "running_means", "start_append", "start_snapshot",
-           "start_ingest", "await_all", "WEATHER", "AIR"]
