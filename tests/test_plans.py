@@ -36,3 +36,20 @@ def test_validation_filter_stays_above_the_parse(spark):
     text = plan_text(job("validate_air")(spark, data_dir("sf0.001")))
     assert "Generate inline(CASE WHEN isnull(reason" in text
     assert "Filter (isnull(" not in text
+
+
+@pytest.mark.parametrize("name", ["daily_avg_temperature", "daily_avg_temperature_zoned", "reading_date",
+                                  "recent_daily_from_log", "daily_weather_report", "export_daily_rows"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    from tests.compare import norm_rows
+
+    d = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(norm_rows(job(name)(spark, d).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
