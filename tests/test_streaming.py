@@ -30,3 +30,37 @@ def test_append_sink_emits_each_message_once(spark):
     rows = job("stream_append_sink")(spark, d)
     assert rows.count() == rows.select("partition", "offset").distinct().count()
     assert_same_rows(rows.collect(), job("flatten_weather")(spark, d).collect(), "stream_append_sink")
+
+
+def _batch_means(spark, d, flatten, measure):
+    flat = job(flatten)(spark, d)
+    return flat.groupBy("city").agg(F.avg(measure).alias(f"avg_{measure}"))
+
+
+def test_air_running_average_outputs_equal_batch(spark):
+    d = data_dir("odd")
+    batch = _batch_means(spark, d, "flatten_air", "aqi").collect()
+    for name in ("running_avg_aqi", "stream_complete_sink"):
+        assert_same_rows(job(name)(spark, d).collect(), batch, name)
+
+
+def test_snapshot_table_equals_batch(spark):
+    d = data_dir("odd")
+    batch = _batch_means(spark, d, "flatten_weather", "temperature").collect()
+    assert_same_rows(job("stream_snapshot_table")(spark, d).collect(), batch, "stream_snapshot_table")
+
+
+def test_fan_out_tables_equal_batch(spark):
+    d = data_dir("odd")
+    got = job("stream_fan_out")(spark, d)
+    w = _batch_means(spark, d, "flatten_weather", "temperature").select(F.lit("weather"), "city", "avg_temperature")
+    a = _batch_means(spark, d, "flatten_air", "aqi").select(F.lit("air"), "city", "avg_aqi")
+    assert_same_rows(got.collect(), w.collect() + a.collect(), "stream_fan_out")
+
+
+def test_topic_stream_scan_reads_each_record_once(spark):
+    d = data_dir("odd")
+    got = job("topic_stream_scan")(spark, d)
+    want = (job("dedupe_landed_messages")(spark, d).where(F.col("topic") == "weather-data")
+            .select("partition", "offset", "record_ts", "key", "value"))
+    assert_same_rows(got.collect(), want.collect(), "topic_stream_scan")
