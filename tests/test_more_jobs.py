@@ -118,3 +118,19 @@ def test_dashboard_city_cards(spark):
         want.append((city, lab(w["temperature"], " °C", "N/A"), lab(w["humidity"], "%", "N/A"), station,
                      *[lab(a[c], "", "No data available") for c in ("aqi", "pm25", "pm10")]))
     assert_same_rows(job("dashboard_city_cards")(spark, d).collect(), want, "dashboard_city_cards")
+
+
+def test_rejects_by_day(spark):
+    import collections
+    import datetime as dt
+
+    d = data_dir("odd")
+    want = collections.Counter()
+    for topic, feed, rules in [("weather-data", "weather", B.WEATHER_RULES), ("air-quality-data", "air", B.AIR_RULES)]:
+        for r in feed_records(d, topic).values():
+            reason, _ = B.reason(r["value"], rules)
+            if reason is not None:
+                day = r["record_ts"].astimezone(dt.timezone.utc).date()
+                want[(feed, reason, day)] += 1
+    got = {(r["feed"], r["reason"], r["date"]): r["messages"] for r in job("rejects_by_day")(spark, d).collect()}
+    assert got == dict(want)
