@@ -17,7 +17,7 @@ from climaflow.operators.lookups import recent
 from climaflow.operators.responses import (check_air_responses, check_weather_responses,
                                            normalize_weather, unwrap_air)
 from climaflow.operators.rollups import daily_average
-from climaflow.operators.store import new_readings, next_id, stored_in_range, with_ids
+from climaflow.operators.store import new_readings, stored_in_range, with_ids
 from climaflow.plans.common import table, table_path
 from climaflow.schemas import AIR, WEATHER, WEATHER_TOPIC, AIR_TOPIC, Feed
 from climaflow.session import run_folder
@@ -52,7 +52,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store:
         accepted = M.accepted(checked)
         stored = store.read(spark, exclude_batch=batch)
         fresh = new_readings(accepted, stored_in_range(stored, accepted), ARRIVAL_ORDER, record_id=RECORD)
-        rows = with_ids(fresh, ARRIVAL_ORDER, next_id(stored))
+        rows = with_ids(fresh, ARRIVAL_ORDER, store.last_id(spark, exclude_batch=batch))
         target = store.append(rows, batch)
     finally:
         checked.unpersist()
@@ -105,7 +105,7 @@ def _poll_to_store(spark: SparkSession, accepted: DataFrame, feed: Feed, source_
     store.ensure(spark)
     stored = store.read(spark, exclude_batch="poll")
     fresh = new_readings(accepted, stored_in_range(stored, accepted), ["seq"], record_id=["seq"])
-    rows = with_ids(fresh, ["seq"], next_id(stored))
+    rows = with_ids(fresh, ["seq"], store.last_id(spark, exclude_batch="poll"))
     target = store.append(rows.drop("seq"), "poll")
     with_seq = f"{run}/appended"
     rows.write.mode("overwrite").parquet(with_seq)

@@ -7,6 +7,9 @@ append folder this library owns.  Each append goes into its own
 sub-folder only, so retrying a batch replaces its own rows instead of adding
 them twice.
 
+Beside the batches, ``_marks`` keeps one tiny row per batch with the
+largest id it holds, so the next id never needs a scan of the whole store.
+
 Daily tables are replaced as a whole on every refresh.
 """
 
@@ -22,6 +25,9 @@ from climaflow.schemas import Feed
 
 BATCH_COLUMN = "batch"
 _EMPTY_BATCH = "_created"
+_BASE_MARK = "_base"
+_MARKS = "_marks"
+_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -49,11 +55,44 @@ class ReadingStore:
         return self.feed.store_schema
 
     def ensure(self, spark: SparkSession) -> None:
-        """Creates the append folder empty and typed if it is absent; never touches rows."""
+        """Creates the append folder empty and typed if it is absent; never touches rows.
+
+        Creating it also records the base tables' largest id once.
+        """
         if self.appends is None or _exists(spark, self.appends):
             return
         empty = spark.createDataFrame([], self.schema)
         empty.write.mode("ignore").format(self.fmt).save(f"{self.appends}/{BATCH_COLUMN}={_EMPTY_BATCH}")
+        base_ids = [spark.read.schema(self.schema).format(self.fmt).load(p).select("id") for p in self.base]
+        top = None
+        for ids in base_ids:
+            m = ids.agg(F.max("id")).first()[0]
+            top = m if top is None or (m is not None and m > top) else top
+        self._write_mark(spark, _BASE_MARK, top)
+
+    def _mark_path(self, batch: str) -> str:
+        return f"{self.appends}/{_MARKS}/{BATCH_COLUMN}={batch}"
+
+    def _write_mark(self, spark: SparkSession, batch: str, max_id: int | None) -> None:
+        mark = spark.createDataFrame([(max_id,)], _MARK_SCHEMA).coalesce(1)
+        mark.write.mode("overwrite").parquet(self._mark_path(batch))
+
+    def last_id(self, spark: SparkSession, exclude_batch: str | None = None) -> int:
+        """The largest stored id (0 for an empty store), from the per-batch marks.
+
+        Falls back to scanning the ids when the store has no marks (a store
+        that was not created by :meth:`ensure`).
+        """
+        marks = f"{self.appends}/{_MARKS}" if self.appends is not None else None
+        if marks is None or not _exists(spark, marks):
+            top = self.read(spark, exclude_batch).agg(F.max("id")).first()[0]
+            return int(top) if top is not None else 0
+        with_batch = T.StructType(_MARK_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+        rows = spark.read.schema(with_batch).parquet(marks)
+        if exclude_batch is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
+        top = rows.agg(F.max("max_id")).first()[0]
+        return int(top) if top is not None else 0
 
     def read(self, spark: SparkSession, exclude_batch: str | None = None) -> DataFrame:
         """All stored rows, typed, without the batch column.
@@ -76,9 +115,16 @@ class ReadingStore:
         return out
 
     def append(self, rows: DataFrame, batch: str) -> str:
-        """Writes ``rows`` as batch ``batch``; a retry of the same batch replaces it."""
+        """Writes ``rows`` as batch ``batch``; a retry of the same batch replaces it.
+
+        The batch's largest id is recorded first: if the rows are then lost
+        to a failure, later ids skip that range but never repeat an id.
+        """
         if self.appends is None:
             raise ValueError("this store has no append folder")
+        spark = rows.sparkSession
+        if _exists(spark, f"{self.appends}/{_MARKS}"):
+            self._write_mark(spark, batch, rows.agg(F.max("id")).first()[0])
         target = f"{self.appends}/{BATCH_COLUMN}={batch}"
         _typed(rows, self.schema).write.mode("overwrite").format(self.fmt).save(target)
         return target
