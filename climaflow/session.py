@@ -23,7 +23,9 @@ def build_session(app_name: str = "climaflow", master: str | None = None,
     Adaptive execution coalesces small shuffles, splits skewed join
     partitions and turns joins against small runtime results into
     broadcasts, so no job needs a hand-placed broadcast hint for data whose
-    size is not bounded by construction.
+    size is not bounded by construction.  Streaming state (record ids for
+    de-duplication, one running mean per city) lives in RocksDB, on local
+    disk, instead of executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +36,8 @@ def build_session(app_name: str = "climaflow", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)

@@ -32,16 +32,18 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict
     return spark.read.schema(LOG_SCHEMA).options(**(options or {})).format(fmt).load(path)
 
 
-def topic_messages(log: DataFrame, topic: str, columns: list[str] | None = None) -> DataFrame:
+def topic_messages(log: DataFrame, topic: str, columns: list[str] | None = None,
+                   parse_follows: bool = True) -> DataFrame:
     """Records of one topic (exact name), projected early so the scan prunes columns.
 
     Parsing JSON is the costly step that follows.  When the scan yields fewer
     partitions than the cluster has cores (one large file or row group), the
     projected records are spread round-robin first; a scan of many files is
-    left as it is.
+    left as it is, and so is a job that does not parse (``parse_follows``).
     """
     cols = columns or [f.name for f in LOG_SCHEMA.fields]
-    return spread(log.where(F.col("topic") == F.lit(topic)).select(*cols))
+    records = log.where(F.col("topic") == F.lit(topic)).select(*cols)
+    return spread(records) if parse_follows else records
 
 
 def spread(df: DataFrame) -> DataFrame:
