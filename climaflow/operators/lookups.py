@@ -39,25 +39,37 @@ def for_city(readings: DataFrame, city: str | None) -> DataFrame:
     return readings.where(F.col("city") == F.lit(city))
 
 
-def air_for_cities(weather: DataFrame, air: DataFrame, aliases: DataFrame) -> DataFrame:
-    """All air readings of each weather city's station, with ``requested_city``."""
-    stations = resolve_alias(cities(weather), aliases).withColumnRenamed("city", "requested_city")
+def _requested(weather: DataFrame, city: str | None) -> DataFrame:
+    """The cities asked for: every weather city, or just ``city``."""
+    return cities(weather) if city is None else for_city(cities(weather), city)
+
+
+def air_for_cities(weather: DataFrame, air: DataFrame, aliases: DataFrame, city: str | None = None) -> DataFrame:
+    """All air readings of each weather city's station (or of ``city``'s), with ``requested_city``."""
+    stations = resolve_alias(_requested(weather, city), aliases).withColumnRenamed("city", "requested_city")
     joined = air.join(stations, air["city"] == stations["station"], "inner")
     return joined.select("requested_city", *[air[c] for c in air.columns])
 
 
-def latest(readings: DataFrame) -> DataFrame:
-    """Each city's newest reading: greatest timestamp, NULL last, ties to the smaller id."""
+def latest(readings: DataFrame, city: str | None = None) -> DataFrame:
+    """Each city's newest reading: greatest timestamp, NULL last, ties to the smaller id.
+
+    With ``city`` only that city's, as one filtered top-1 query.
+    """
+    if city is not None:
+        order = [F.col("timestamp").desc_nulls_last(), F.col("id").asc()]
+        return for_city(readings, city).orderBy(*order).limit(1)
     return latest_per_key(readings, ["city"])
 
 
-def history(readings: DataFrame) -> DataFrame:
+def history(readings: DataFrame, city: str | None = None) -> DataFrame:
     """Every reading with ``pos``: its place within its city, newest first.
 
     NULL timestamps come last and ties go to the smaller id.  Cities of any
-    size are numbered in parallel (see :func:`number_rows`).
+    size are numbered in parallel (see :func:`number_rows`).  With ``city``
+    only that city's readings.
     """
-    named = readings.where(F.col("city").isNotNull())
+    named = readings.where(F.col("city").isNotNull()) if city is None else for_city(readings, city)
     order = [F.col("timestamp").desc_nulls_last(), F.col("id").asc()]
     numbered = number_rows(named, order, within=["city"], name="pos")
     return numbered.select(F.col("pos").cast("int").alias("pos"), *readings.columns)
@@ -79,9 +91,10 @@ def first_stored(air: DataFrame) -> DataFrame:
     return first_per_key(air, ["city"], ["id"], keep_null_keys=False)
 
 
-def first_air_for_cities(weather: DataFrame, air: DataFrame, aliases: DataFrame) -> DataFrame:
-    """For each weather city, the first stored air reading of its station."""
-    stations = resolve_alias(cities(weather), aliases).withColumnRenamed("city", "requested_city")
+def first_air_for_cities(weather: DataFrame, air: DataFrame, aliases: DataFrame,
+                         city: str | None = None) -> DataFrame:
+    """For each weather city (or just ``city``), the first stored air reading of its station."""
+    stations = resolve_alias(_requested(weather, city), aliases).withColumnRenamed("city", "requested_city")
     firsts = first_stored(air)
     joined = firsts.join(stations, firsts["city"] == stations["station"], "inner")
     return joined.select("requested_city", *[firsts[c] for c in air.columns])

@@ -134,3 +134,22 @@ def test_rejects_by_day(spark):
                 want[(feed, reason, day)] += 1
     got = {(r["feed"], r["reason"], r["date"]): r["messages"] for r in job("rejects_by_day")(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_single_city_lookups_agree_with_all_city_results(spark):
+    from climaflow.operators import lookups as L
+    from climaflow.plans.common import table
+
+    d = data_dir("odd")
+    weather, air = table(spark, d, "weather_readings"), table(spark, d, "air_readings")
+    aliases = table(spark, d, "city_aliases")
+    for city in ["Valdoria", "valdoria", "Nowhere"]:
+        one = L.latest(weather, city).collect()
+        every = [r for r in L.latest(weather).collect() if r["city"] == city]
+        assert one == every
+        hist = sorted(L.history(weather, city).collect())
+        assert hist == sorted(r for r in L.history(weather).collect() if r["city"] == city)
+        assert sorted(L.air_for_cities(weather, air, aliases, city).collect()) == sorted(
+            r for r in L.air_for_cities(weather, air, aliases).collect() if r["requested_city"] == city)
+        assert L.first_air_for_cities(weather, air, aliases, city).collect() == [
+            r for r in L.first_air_for_cities(weather, air, aliases).collect() if r["requested_city"] == city]
