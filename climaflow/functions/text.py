@@ -11,14 +11,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _plain_from_exponent(text: Column) -> Column:
+    """Spells ``-d.dddE±n`` (Spark's text for very large or small doubles) in plain digits."""
+    sign = F.regexp_extract(text, r"^(-?)", 1)
+    lead = F.regexp_extract(text, r"^-?([0-9])", 1)
+    frac = F.regexp_extract(text, r"^-?[0-9]\.([0-9]+)E", 1)
+    exp = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    digits = F.concat(lead, F.regexp_replace(frac, r"0+$", ""))
+    n = F.length(digits)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))
+    split = F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."), F.substring(digits, exp + 2, n))
+    plain = F.when(exp < 0, small).when(n <= exp + 1, whole).otherwise(split)
+    return F.concat(sign, plain)
+
+
 def number_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, in plain notation."""
-    plain = F.regexp_replace(x.cast("string"), r"\.0$", "")
-    # Very large or small magnitudes print with an exponent; spell them out.
-    spelled = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.[0-9]*[1-9])0+$", "$1"), r"\.0+$", ""
-    )
-    return F.when(x.isNull(), None).when(plain.contains("E"), F.coalesce(spelled, plain)).otherwise(plain)
+    text = x.cast("string")
+    plain = F.regexp_replace(text, r"\.0$", "")
+    return F.when(text.contains("E"), _plain_from_exponent(text)).otherwise(plain)
 
 
 def label(x: Column, suffix: str, missing: str, zero_is_missing: bool = False) -> Column:
