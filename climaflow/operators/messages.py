@@ -206,16 +206,21 @@ def _rule_fault(k: Column, rule: PathRule) -> Column:
     return F.when(k.isNull(), missing).when(wrong, F.lit("bad_shape"))
 
 
-def _with_rules(parsed: DataFrame, rules: list[PathRule]) -> tuple[DataFrame, Column]:
+def _with_rules(parsed: DataFrame, rules: list[PathRule], prefix: str = "_r",
+                guard: Column | None = None) -> tuple[DataFrame, Column]:
     """Adds sub-values and kinds for each rule; returns the first-fault reason.
 
     A path below a value that is not an object reads as absent, so no guard
     on the top-level kind is needed here; the message-level checks run first.
+    With ``guard``, paths are only read on rows where it holds.
     """
-    names = [f"_r{i}" for i in range(len(rules))]
-    staged = parsed.select(
-        "*", *[J.field(F.col(_JSON), r.path).alias(f"{n}_f") for n, r in zip(names, rules)]
-    )
+    names = [f"{prefix}{i}" for i in range(len(rules))]
+
+    def read(path):
+        sub = J.field(F.col(_JSON), path)
+        return sub if guard is None else F.when(guard, sub)
+
+    staged = parsed.select("*", *[read(r.path).alias(f"{n}_f") for n, r in zip(names, rules)])
     staged = staged.select("*", *[J.kind(F.col(f"{n}_f")).alias(f"{n}_k") for n in names])
     reason = None
     for n, r in zip(names, rules):
@@ -312,12 +317,17 @@ def rejects(messages: DataFrame, value: str = "value") -> DataFrame:
     Reasons, first match wins: ``empty`` (NULL or zero bytes),
     ``malformed_json``, ``empty`` (falsy JSON), ``bad_shape`` (not an
     object), then the first faulty field: ``missing_field`` or ``bad_shape``.
+    Both feeds are checked in one pass over the log; each feed's paths are
+    read only on its own topic's rows.
     """
     feeds = messages.where(F.col("topic").isin(WEATHER_TOPIC, AIR_TOPIC))
-    weather = check_weather(feeds.where(F.col("topic") == WEATHER_TOPIC), value)
-    air = check_air(feeds.where(F.col("topic") == AIR_TOPIC), value)
-    keep = [c for c in messages.columns if c != value] + ["reason"]
-    return rejected(weather.select(*keep)).unionByName(rejected(air.select(*keep)))
+    parsed = with_parsed(feeds, value)
+    is_weather = F.col("topic") == WEATHER_TOPIC
+    staged, weather_reason = _with_rules(parsed, WEATHER_RULES, "_w", is_weather)
+    staged, air_reason = _with_rules(staged, AIR_RULES, "_a", ~is_weather)
+    field_reason = F.when(is_weather, weather_reason).otherwise(air_reason)
+    checked = staged.withColumn("reason", _message_reason(value, field_reason))
+    return rejected(checked.select(*[c for c in messages.columns if c != value], "reason"))
 
 
 def optional_pollutants(messages: DataFrame, value: str = "value") -> DataFrame:
