@@ -6,15 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the range Spark dates cover.
+_FIRST_SECOND = -62135596800
+_LAST_SECOND = 253402300799
+
+
+def _in_range(seconds: Column) -> Column:
+    return seconds.between(F.lit(_FIRST_SECOND), F.lit(_LAST_SECOND))
 
 
 def utc_date(seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds; NULL stays NULL.
 
     Pure integer arithmetic: no time-zone lookup and no timestamp cast.
+    Seconds outside the years 1-9999 give NULL instead of failing the job.
     """
     days = F.floor(seconds / F.lit(86400)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.when(_in_range(seconds), F.date_from_unix_date(days))
 
 
 def local_date(seconds: Column, zone: str = "UTC") -> Column:
@@ -25,6 +33,7 @@ def local_date(seconds: Column, zone: str = "UTC") -> Column:
     """
     if zone.upper() in ("UTC", "Z", "GMT", "+00:00", "ETC/UTC"):
         return utc_date(seconds)
-    wall_utc = F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
+    inside = _in_range(seconds + F.lit(86400)) & _in_range(seconds - F.lit(86400))
+    wall_utc = F.timestamp_add("SECOND", F.when(inside, seconds), F.expr(_EPOCH_NTZ))
     wall_local = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_utc)
     return wall_local.cast("date")

@@ -54,7 +54,8 @@ def latest_per_key(df: DataFrame, key: list[str], ts: str = "timestamp", tie: st
                    skip_null_keys: bool = True) -> DataFrame:
     """The row with the greatest ``ts`` per key; NULL ``ts`` ranks last, ties to smaller ``tie``."""
     src = df.where(_all_present(key)) if skip_null_keys else df
-    sort_keys = [F.col(ts).isNull(), -F.col(ts), F.col(tie)]
+    # ~ts orders like -ts but cannot overflow.
+    sort_keys = [F.col(ts).isNull(), F.bitwise_not(F.col(ts)), F.col(tie)]
     return _pick(src, [F.col(k) for k in key], sort_keys, F.min)
 
 
