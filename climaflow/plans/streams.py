@@ -89,10 +89,17 @@ def fan_out(spark: SparkSession, stream_of, run: str, trigger: S.Trigger = S.DRA
     return queries
 
 
+def run_fan_out(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigger = S.DRAIN,
+                console: bool = False) -> None:
+    """Runs the six fan-out queries until they drain, or, on a timer, until any one stops."""
+    queries = fan_out(spark, lambda: log_stream(spark, source_dir), run, trigger, console)
+    S.await_all(queries, stop_on_first_end=trigger.interval is not None)
+
+
 def stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both feeds parsed and averaged by six queries; the aggregate tables at the end."""
     run = run_folder(spark, "fan-out")
-    S.await_all(fan_out(spark, lambda: log_stream(spark, source_dir), run))
+    run_fan_out(spark, source_dir, run)
     parts = []
     for feed in (WEATHER, AIR):
         t = spark.read.parquet(f"{run}/{feed.name}/table")
