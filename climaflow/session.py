@@ -25,7 +25,8 @@ def build_session(app_name: str = "climaflow", master: str | None = None,
     broadcasts, so no job needs a hand-placed broadcast hint for data whose
     size is not bounded by construction.  Streaming state (record ids for
     de-duplication, one running mean per city) lives in RocksDB, on local
-    disk, instead of executor memory.
+    disk, instead of executor memory.  Checkpointed rows (see
+    :func:`materialize`) are deleted by Spark once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +37,7 @@ def build_session(app_name: str = "climaflow", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
