@@ -19,6 +19,13 @@ RECORD_ID = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["record_ts", "partition", "offset"]
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Spark's Kafka source columns as the log's columns (its ``timestamp`` is the broker time)."""
+    return records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("record_ts"), "key", "value"
+    )
+
+
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The log with its fixed columns.
 
@@ -27,8 +34,7 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict
     Kafka connector on the classpath.
     """
     if fmt == "kafka":
-        reader = spark.read.format("kafka").options(**(options or {}))
-        return reader.load().select(*[f.name for f in LOG_SCHEMA.fields])
+        return from_kafka(spark.read.format("kafka").options(**(options or {})).load())
     return spark.read.schema(LOG_SCHEMA).options(**(options or {})).format(fmt).load(path)
 
 

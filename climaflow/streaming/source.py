@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaflow.schemas import LOG_SCHEMA
+from climaflow.sources.log import from_kafka
 
 # Landing copies carry the broker's append time of the original record, so a
 # copy that turns up after this delay is older than the watermark and dropped
@@ -23,8 +24,7 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
     source never repeats a record, but ``collapse_copies`` is harmless there.
     """
     if fmt == "kafka":
-        stream = spark.readStream.format("kafka").options(**(options or {})).load()
-        stream = stream.select(*[f.name for f in LOG_SCHEMA.fields])
+        stream = from_kafka(spark.readStream.format("kafka").options(**(options or {})).load())
     else:
         reader = spark.readStream.schema(LOG_SCHEMA).format(fmt).options(**(options or {}))
         if glob:

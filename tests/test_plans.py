@@ -53,3 +53,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_kafka_records_map_to_the_log_columns(spark):
+    import datetime as dt
+
+    from climaflow.schemas import LOG_SCHEMA
+    from climaflow.sources.log import from_kafka
+
+    # Made-up rows in the shape of Spark's Kafka source.
+    kafka = spark.createDataFrame(
+        [(b"k", b'{"city":"A"}', "weather-data", 0, 5, dt.datetime(2025, 9, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    mapped = from_kafka(kafka)
+    assert mapped.schema.simpleString() == LOG_SCHEMA.simpleString()
