@@ -17,7 +17,7 @@ from climaflow.operators import messages as M
 from climaflow.operators.rollups import running_average
 from climaflow.plans.ingest import ingest_messages
 from climaflow.schemas import FEEDS, Feed
-from climaflow.sources.tables import ReadingStore
+from climaflow.sources.tables import ReadingStore, replace_table
 
 
 @dataclass(frozen=True)
@@ -60,25 +60,38 @@ def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger =
     return trigger.apply(writer).start()
 
 
-def _replace_with(path: str, fmt: str = "parquet"):
+def replace_files(path: str, fmt: str = "parquet"):
+    """A snapshot writer that replaces the files at ``path``."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
+        replace_table(batch, path, fmt)
+    return write
+
+
+def replace_jdbc_table(url: str, table: str, options: dict | None = None):
+    """A snapshot writer that replaces a database table through Spark's JDBC writer.
+
+    Spark has no streaming JDBC sink; each trigger's full aggregate is
+    written as a batch instead.
+    """
+    def write(batch: DataFrame, _epoch: int) -> None:
+        replace_table(batch, f"{url}#{table}", "jdbc", options)
     return write
 
 
 def start_snapshot(aggregate: DataFrame, path: str | None, checkpoint: str, trigger: Trigger = DRAIN,
-                   console: bool = False) -> StreamingQuery:
+                   console: bool = False, writer_fn=None) -> StreamingQuery:
     """Emits the whole aggregate on every trigger (complete output).
 
     To the console when ``console`` is set; otherwise each trigger replaces
-    the table at ``path`` with the full aggregate, so it never holds stale or
-    repeated rows.  A retried trigger writes the same snapshot again.
+    the table at ``path`` (or what ``writer_fn`` writes, e.g.
+    :func:`replace_jdbc_table`) with the full aggregate, so it never holds
+    stale or repeated rows.  A retried trigger writes the same snapshot again.
     """
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if console:
         writer = writer.format("console").option("truncate", "false")
     else:
-        writer = writer.foreachBatch(_replace_with(path))
+        writer = writer.foreachBatch(writer_fn or replace_files(path))
     return trigger.apply(writer).start()
 
 
