@@ -28,15 +28,12 @@ def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
     return staged.withColumn(_JSON, J.parse_json_text(F.col(_TEXT), F.col(_TOP)))
 
 
-def _drop_parse_columns(df: DataFrame) -> DataFrame:
-    return df.drop(_TEXT, _JSON, _TOP)
-
-
 def _empty_value(value: Column) -> Column:
     return value.isNull() | (F.length(value) == 0)
 
 
-def _falsy(parsed: DataFrame) -> Column:
+def _falsy() -> Column:
+    """On a parsed message: valid JSON whose top-level value is falsy."""
     return F.col(_JSON).isNotNull() & J.is_falsy_json(F.col(_TEXT), F.col(_TOP), F.col(_JSON))
 
 
@@ -48,16 +45,15 @@ def drop_empty(messages: DataFrame, value: str = "value") -> DataFrame:
     rejects them later as malformed.
     """
     parsed = with_parsed(messages, value)
-    keep = ~_empty_value(F.col(value)) & ~_falsy(parsed)
+    keep = ~_empty_value(F.col(value)) & ~_falsy()
     return keep_rows(parsed, keep, messages.columns)
 
 
 def route(messages: DataFrame) -> dict[str, DataFrame]:
     """Non-empty messages by feed; other topics (case variants included) are ignored."""
-    kept = drop_empty(messages)
     return {
-        "weather": kept.where(F.col("topic") == WEATHER_TOPIC),
-        "air": kept.where(F.col("topic") == AIR_TOPIC),
+        "weather": drop_empty(messages.where(F.col("topic") == WEATHER_TOPIC)),
+        "air": drop_empty(messages.where(F.col("topic") == AIR_TOPIC)),
     }
 
 
