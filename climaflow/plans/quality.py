@@ -10,7 +10,7 @@ from climaflow.operators import lookups as L
 from climaflow.operators import messages as M
 from climaflow.plans.common import table
 from climaflow.schemas import AIR_TOPIC, WEATHER_TOPIC
-from climaflow.sources.log import collapse_copies, spread
+from climaflow.sources.log import collapse_copies, spread, topic_messages
 
 
 def rejects_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,3 +54,33 @@ def station_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("air_readings", F.lit(0)).alias("air_readings"),
         "first_air_timestamp", "last_air_timestamp",
     )
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def weather_arrival_lag(spark: SparkSession, source_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """How late weather readings reach the log, per UTC day of the broker time.
+
+    For each accepted weather message (one per record) with a reading time:
+    ``lag`` is broker append time minus reading time, in seconds.  Per day:
+    the number of readings, how many arrived more than ``late_after``
+    seconds late, the largest lag, and approximate median and 99th
+    percentile lags.  The quantiles come from a mergeable sketch
+    (``percentile_approx``), so a busy day is combined map-side like any
+    other aggregate.
+    """
+    log = table(spark, source_dir, "topic_log")
+    msgs = topic_messages(log, WEATHER_TOPIC, ["partition", "offset", "record_ts", "value"])
+    readings = collapse_copies(M.validate_weather(msgs), ["partition", "offset"])
+    lagged = readings.where(F.col("timestamp").isNotNull()).select(
+        utc_date(F.unix_seconds("record_ts")).alias("date"),
+        (F.unix_seconds("record_ts") - F.col("timestamp")).alias("lag"),
+    )
+    return lagged.groupBy("date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.when(F.col("lag") > late_after, 1).otherwise(0)).alias("late"),
+        F.max("lag").alias("max_lag"),
+        F.percentile_approx("lag", 0.5, 10000).alias("median_lag"),
+        F.percentile_approx("lag", 0.99, 10000).alias("p99_lag"),
+    )

@@ -153,3 +153,26 @@ def test_single_city_lookups_agree_with_all_city_results(spark):
             r for r in L.air_for_cities(weather, air, aliases).collect() if r["requested_city"] == city)
         assert L.first_air_for_cities(weather, air, aliases, city).collect() == [
             r for r in L.first_air_for_cities(weather, air, aliases).collect() if r["requested_city"] == city]
+
+
+def test_weather_arrival_lag(spark):
+    import collections
+    import datetime as dt
+
+    d = data_dir("odd")
+    lags = collections.defaultdict(list)
+    for r in feed_records(d, "weather-data").values():
+        row = B.validate_weather(r["value"])
+        if row is None or row[3] is None:
+            continue
+        ts = r["record_ts"].astimezone(dt.timezone.utc)
+        lags[ts.date()].append(int(ts.timestamp()) - row[3])
+    got = {r["date"]: r for r in job("weather_arrival_lag")(spark, d).collect()}
+    assert set(got) == set(lags)
+    for day, values in lags.items():
+        g = got[day]
+        values.sort()
+        assert (g["readings"], g["late"], g["max_lag"]) == (len(values), sum(v > 3600 for v in values), max(values))
+        assert g["median_lag"] in values and g["p99_lag"] in values
+        rank = values.index(g["median_lag"])
+        assert abs(rank - len(values) // 2) <= max(2, len(values) // 50)
