@@ -15,14 +15,17 @@ COPY_DELAY = "7 days"
 
 def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
                     files_per_trigger: int | None = None, fmt: str = "parquet",
-                    options: dict | None = None, collapse_copies: bool = True,
+                    options: dict | None = None, collapse_copies: bool | None = None,
                     copy_delay: str = COPY_DELAY) -> DataFrame:
     """The log's fixed columns as a stream, one row per (topic, partition, offset).
 
     ``fmt="kafka"`` subscribes to a broker instead (``options`` carry the
-    servers, ``subscribe`` and ``startingOffsets=earliest``); the Kafka
-    source never repeats a record, but ``collapse_copies`` is harmless there.
+    servers, ``subscribe`` and ``startingOffsets=earliest``).  The Kafka
+    source never repeats a record, so by default only landed files get the
+    copy collapse and its de-duplication state.
     """
+    if collapse_copies is None:
+        collapse_copies = fmt != "kafka"
     if fmt == "kafka":
         stream = from_kafka(spark.readStream.format("kafka").options(**(options or {})).load())
     else:
