@@ -62,6 +62,7 @@ air_msgs = st.builds(
     iaqi=st.one_of(st.just(_ABSENT), values, st.builds(_obj, pm25=pollutant, pm10=pollutant)),
     time=st.one_of(st.just(_ABSENT), values, st.builds(_obj, v=maybe, iso=maybe)),
 )
+# Made up for the test: empty, falsy, truncated, repeated-key, invalid UTF-8 and NaN values.
 raw = st.one_of(st.sampled_from([b"", b"null", b"{}", b"[]", b"0", b"false", b'""', b"{", b'{"a":1,"a":2}',
                                  b"\xff\xfe", b" {} ", b"[1]", b"-0.0", b'{"city":NaN}']), st.none())
 
