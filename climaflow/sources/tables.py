@@ -123,10 +123,14 @@ class ReadingStore:
         if self.appends is None:
             raise ValueError("this store has no append folder")
         spark = rows.sparkSession
-        if _exists(spark, f"{self.appends}/{_MARKS}"):
-            self._write_mark(spark, batch, rows.agg(F.max("id")).first()[0])
-        target = f"{self.appends}/{BATCH_COLUMN}={batch}"
-        _typed(rows, self.schema).write.mode("overwrite").format(self.fmt).save(target)
+        typed = _typed(rows, self.schema).persist()
+        try:
+            if _exists(spark, f"{self.appends}/{_MARKS}"):
+                self._write_mark(spark, batch, typed.agg(F.max("id")).first()[0])
+            target = f"{self.appends}/{BATCH_COLUMN}={batch}"
+            typed.write.mode("overwrite").format(self.fmt).save(target)
+        finally:
+            typed.unpersist()
         return target
 
 
