@@ -192,6 +192,9 @@ def read_table(spark: SparkSession, source: str, table: str | None = None, id_co
 def replace_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Replaces a table's whole contents (``overwrite``), dropping groups no longer present.
 
+    Point it only at a table the calling job owns, such as a daily table it
+    refreshes; the jobs in this package write into their own run folders.
+
     For ``fmt="jdbc"`` (``target`` is ``url#table``) Spark's JDBC writer
     truncates or recreates the table.
     """
