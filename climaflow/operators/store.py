@@ -56,7 +56,7 @@ def stored_in_range(stored: DataFrame, incoming: DataFrame, column: str = "times
 
 
 def next_id(stored: DataFrame) -> int:
-    """The largest stored id (0 for an empty store); one scalar reaches the driver."""
+    """The largest stored id (0 for an empty store); only one number reaches the Spark driver."""
     top = stored.agg(F.max("id").alias("m")).first()
     return int(top["m"]) if top is not None and top["m"] is not None else 0
 
