@@ -123,3 +123,42 @@ def daily_weather_with_air(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = with_station.join(
         daily_a, (F.col("date") == F.col("_date")) & (F.col("station") == F.col("_station")), "left")
     return joined.select("date", "city", "station", "avg_temperature", "avg_aqi")
+
+
+def refresh_daily_dates(spark: SparkSession, store, batches: list[str], target: str) -> DataFrame:
+    """Recomputes only the dates that store ``batches`` touched and replaces those days in ``target``.
+
+    For a large store, re-aggregating all history on every refresh costs a
+    full scan.  Here the new batches give the touched UTC dates (a small
+    set) and their time range; the store scan is limited to that range, the
+    affected (date, city) groups are recomputed over all their stored rows,
+    and only those date partitions of the daily table (written partitioned
+    by ``date``) are replaced.  Because stores are append-only, every other
+    day is unchanged.  Returns the refreshed days.
+    """
+    from climaflow.sources.tables import BATCH_COLUMN, _typed
+
+    feed = store.feed
+    appended = (spark.read.parquet(store.appends)
+                .where(F.col(BATCH_COLUMN).isin(*batches)))
+    fresh = _typed(appended, store.schema)
+    touched = fresh.select(utc_date(F.col("timestamp")).alias("date")).distinct()
+    stats = fresh.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
+                      F.count(F.lit(1)).alias("n"), F.count("timestamp").alias("timed")).first()
+    if stats is None or stats["n"] == 0:
+        return spark.read.parquet(target).where(F.lit(False))
+    ts = F.col("timestamp")
+    scope = F.lit(False)
+    if stats["lo"] is not None:
+        first_day = stats["lo"] // 86400 * 86400
+        last_day = stats["hi"] // 86400 * 86400 + 86399
+        scope = ts.between(F.lit(first_day), F.lit(last_day))
+    if stats["timed"] < stats["n"]:
+        scope = scope | ts.isNull()  # new rows without a time change the NULL-date group
+    window = store.read(spark).where(scope)
+    daily = daily_average(window, feed.measure)
+    affected = daily.join(touched, daily["date"].eqNullSafe(touched["date"]), "left_semi")
+    (affected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(target))
+    refreshed = spark.read.parquet(target)
+    return refreshed.join(touched, refreshed["date"].eqNullSafe(touched["date"]), "left_semi")

@@ -90,3 +90,29 @@ def test_weather_poll_to_store_is_first_wins_in_seq_order(spark):
         next_id += 1
         want.append((next_id, r["seq"], *row))
     assert_same_rows(got, want, "weather_poll_to_store")
+
+
+def test_incremental_daily_refresh_equals_a_full_recompute(spark):
+    from pyspark.sql import functions as F
+
+    from climaflow.operators.rollups import daily_average
+    from climaflow.plans.daily import refresh_daily_dates
+
+    d = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="daily-")
+    store = ReadingStore(WEATHER, appends=f"{folder}/appends", base=[table_path(d, "weather_readings")])
+    store.ensure(spark)
+    target = f"{folder}/daily"
+    # Start from a full daily table of the base store, partitioned by date.
+    daily_average(store.read(spark), "temperature").write.partitionBy("date").parquet(target)
+    log = topic_messages(table(spark, d, "topic_log"), WEATHER.topic, ["partition", "offset", "record_ts", "value"])
+    ingest_messages(spark, log, WEATHER, store, None, "new")
+    # Made-up rows for a second batch: one without a time changes the NULL-date group.
+    top = store.last_id(spark)
+    extra = spark.createDataFrame([(top + 1, "Valdoria", 3.5, 50.0, None), (top + 2, "Nowhere", -1.25, 40.0, 1764000000)],
+                                  WEATHER.store_schema)
+    store.append(extra, "extra")
+    refresh_daily_dates(spark, store, ["new", "extra"], target)
+    got = spark.read.parquet(target).select("date", "city", "avg_temperature").collect()
+    want = daily_average(store.read(spark), "temperature").collect()
+    assert_same_rows(got, want, "incremental daily refresh")
