@@ -30,7 +30,8 @@ _MARKS = "_marks"
 _MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
-def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` projected to ``schema``'s columns, in its order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -100,13 +101,13 @@ class ReadingStore:
         ``exclude_batch`` leaves out one batch's own rows, which a retried
         batch needs so that it does not see its earlier partial write.
         """
-        parts = [_typed(spark.read.schema(self.schema).format(self.fmt).load(p), self.schema) for p in self.base]
+        parts = [conform(spark.read.schema(self.schema).format(self.fmt).load(p), self.schema) for p in self.base]
         if self.appends is not None and _exists(spark, self.appends):
             with_batch = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
             appended = spark.read.schema(with_batch).format(self.fmt).load(self.appends)
             if exclude_batch is not None:
                 appended = appended.where(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
-            parts.append(_typed(appended, self.schema))
+            parts.append(conform(appended, self.schema))
         if not parts:
             return spark.createDataFrame([], self.schema)
         out = parts[0]
@@ -123,7 +124,7 @@ class ReadingStore:
         if self.appends is None:
             raise ValueError("this store has no append folder")
         spark = rows.sparkSession
-        typed = _typed(rows, self.schema).persist()
+        typed = conform(rows, self.schema).persist()
         try:
             if _exists(spark, f"{self.appends}/{_MARKS}"):
                 self._write_mark(spark, batch, typed.agg(F.max("id")).first()[0])
