@@ -32,7 +32,7 @@ def _check(feed: Feed, messages: DataFrame) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store: ReadingStore,
-                    quarantine: str | None, batch: str) -> DataFrame:
+                    quarantine: str | None, batch: str, key: tuple[str, ...] = ("city", "timestamp")) -> DataFrame:
     """Validates one feed's messages, appends the new readings and quarantines rejects.
 
     ``messages`` holds ``partition, offset, record_ts, value`` of the feed's
@@ -41,7 +41,9 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store:
     (arrival order ``record_ts, partition, offset``) has its (city,
     timestamp).  New rows get ids after the store's largest id, in arrival
     order.  Writing batch ``batch`` again replaces its earlier output, so a
-    retried batch stores nothing twice.  Returns the appended rows.
+    retried batch stores nothing twice.  ``key=("timestamp",)`` keeps one
+    reading per second across all cities, like a unique constraint on the
+    time alone.  Returns the appended rows.
     """
     checked = _check(feed, messages.select("partition", "offset", "record_ts", "value"))
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,7 +53,8 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store:
             bad.dropDuplicates(RECORD).write.mode("overwrite").parquet(f"{quarantine}/feed={feed.name}/batch={batch}")
         accepted = M.accepted(checked)
         stored = store.read(spark, exclude_batch=batch)
-        fresh = new_readings(accepted, stored_in_range(stored, accepted), ARRIVAL_ORDER, record_id=RECORD)
+        fresh = new_readings(accepted, stored_in_range(stored, accepted), ARRIVAL_ORDER, key=list(key),
+                             record_id=RECORD)
         rows = with_ids(fresh, ARRIVAL_ORDER, store.last_id(spark, exclude_batch=batch))
         target = store.append(rows, batch)
     finally:

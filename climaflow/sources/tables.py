@@ -211,12 +211,13 @@ def read_daily(spark: SparkSession, target: str, schema: T.StructType, fmt: str
     return spark.read.schema(schema).format(fmt).load(target)
 
 
-def preview(df: DataFrame, n: int = 20, show: bool = True) -> DataFrame:
+def preview(df: DataFrame, n: int = 20, show: bool = True, order: list | None = None) -> DataFrame:
     """Up to ``n`` rows for inspection, printed when ``show`` is set.
 
-    The rows shown are any ``n``; no order is implied.
+    Without ``order`` the rows shown are any ``n``; with it, the first ``n``
+    in that order (a top-k, not a full sort).
     """
-    head = df.limit(n)
+    head = df.orderBy(*order).limit(n) if order else df.limit(n)
     if show:
         head.show(n, truncate=False)
     return head

@@ -116,3 +116,15 @@ def test_incremental_daily_refresh_equals_a_full_recompute(spark):
     got = spark.read.parquet(target).select("date", "city", "avg_temperature").collect()
     want = daily_average(store.read(spark), "temperature").collect()
     assert_same_rows(got, want, "incremental daily refresh")
+
+
+def test_timestamp_only_key_keeps_one_reading_per_second(spark):
+    d = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="store-")
+    store = ReadingStore(WEATHER, appends=f"{folder}/appends", base=[table_path(d, "weather_readings")])
+    store.ensure(spark)
+    log = topic_messages(table(spark, d, "topic_log"), WEATHER.topic, ["partition", "offset", "record_ts", "value"])
+    added = ingest_messages(spark, log, WEATHER, store, None, "t", key=("timestamp",)).collect()
+    stored_ts = {r["timestamp"] for r in pq.read_table(table_path(d, "weather_readings")).to_pylist()}
+    keyed = [r["timestamp"] for r in added if r["timestamp"] is not None]
+    assert len(keyed) == len(set(keyed)) and not (set(keyed) & stored_ts)
