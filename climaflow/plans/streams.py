@@ -7,6 +7,8 @@ output read back.  With a timer trigger the same queries run continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ def topic_stream_scan(spark: SparkSession, source_dir: str, topic: str = WEATHER
     run = run_folder(spark, "topic-scan")
     stream = log_stream(spark, source_dir).where(F.col("topic") == F.lit(topic))
     rows = stream.select("partition", "offset", "record_ts", "key", "value")
-    S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")])
+    S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")], spark=spark)
     return spark.read.parquet(f"{run}/rows")
 
 
 def _running(spark: SparkSession, source_dir: str, feed: Feed, job: str) -> DataFrame:
     run = run_folder(spark, job)
     means = S.running_means(log_stream(spark, source_dir), feed)
-    S.await_all([S.start_snapshot(means, f"{run}/snapshot", f"{run}/checkpoint")])
+    S.await_all([S.start_snapshot(means, f"{run}/snapshot", f"{run}/checkpoint")], spark=spark)
     return spark.read.parquet(f"{run}/snapshot")
 
 
@@ -65,11 +67,11 @@ def stream_append_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each parsed weather message emitted once to an append-only output."""
     run = run_folder(spark, "append-sink")
     rows = S.parsed_rows(log_stream(spark, source_dir), WEATHER)
-    S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")])
+    S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")], spark=spark)
     return spark.read.parquet(f"{run}/rows")
 
 
-def fan_out(spark: SparkSession, stream_of, run: str, trigger: S.Trigger = S.DRAIN,
+def fan_out(spark: SparkSession, stream_of: Callable[[], DataFrame], run: str, trigger: S.Trigger = S.DRAIN,
             console: bool = False) -> list:
     """Starts, per feed, the parsed-row output, the snapshot output and the aggregate table.
 
@@ -93,7 +95,7 @@ def run_fan_out(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigg
                 console: bool = False) -> None:
     """Runs the six fan-out queries until they drain, or, on a timer, until any one stops."""
     queries = fan_out(spark, lambda: log_stream(spark, source_dir), run, trigger, console)
-    S.await_all(queries, stop_on_first_end=trigger.interval is not None)
+    S.await_all(queries, stop_on_first_end=trigger.interval is not None, spark=spark)
 
 
 def stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, stores: dict[str, Read
     for s in stores.values():
         s.ensure(spark)
     q = S.start_ingest(spark, stream, stores, f"{run}/quarantine", f"{run}/checkpoint", trigger)
-    S.await_all([q])
+    S.await_all([q], spark=spark)
 
 
 def appended_readings(spark: SparkSession, stores: dict[str, ReadingStore]) -> DataFrame:

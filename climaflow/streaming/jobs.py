@@ -102,10 +102,12 @@ def await_all(queries: list[StreamingQuery], stop_on_first_end: bool = False,
     With ``stop_on_first_end`` the job ends as soon as any query stops, the
     behaviour of a long-running job whose queries run on timers.
     """
-    spark = spark or SparkSession.getActiveSession()
+    # The active session is per thread; callers on other threads pass theirs.
+    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     try:
-        if stop_on_first_end and spark is not None:
+        if stop_on_first_end:
             spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
         else:
             for q in queries:
                 q.awaitTermination()

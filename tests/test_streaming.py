@@ -64,3 +64,34 @@ def test_topic_stream_scan_reads_each_record_once(spark):
     want = (job("dedupe_landed_messages")(spark, d).where(F.col("topic") == "weather-data")
             .select("partition", "offset", "record_ts", "key", "value"))
     assert_same_rows(got.collect(), want.collect(), "topic_stream_scan")
+
+
+def test_continuous_fan_out_stops_when_one_query_stops(spark):
+    import threading
+    import time
+
+    from climaflow.plans.streams import run_fan_out
+    from climaflow.session import run_folder
+    from climaflow.streaming.jobs import Trigger
+
+    d = data_dir("sf0.001")
+    run = run_folder(spark, "fan-out-timer")
+    done = threading.Event()
+    errors = []
+
+    def job():
+        try:
+            run_fan_out(spark, d, run, Trigger(available_now=False, interval="1 second"))
+        except Exception as e:  # surfaced to the test below
+            errors.append(e)
+        done.set()
+
+    threading.Thread(target=job, daemon=True).start()
+    deadline = time.time() + 60
+    while len(spark.streams.active) < 6 and time.time() < deadline:
+        time.sleep(0.5)
+    assert len(spark.streams.active) == 6
+    spark.streams.active[0].stop()
+    assert done.wait(60)
+    assert not spark.streams.active
+    assert not errors
