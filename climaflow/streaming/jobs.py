@@ -96,18 +96,17 @@ def start_snapshot(aggregate: DataFrame, path: str | None, checkpoint: str, trig
 
 
 def await_all(queries: list[StreamingQuery], stop_on_first_end: bool = False,
-              spark: SparkSession | None = None) -> None:
+              poll_seconds: int = 1) -> None:
     """Waits for the queries; on any failure stops the rest and re-raises.
 
-    With ``stop_on_first_end`` the job ends as soon as any query stops, the
-    behaviour of a long-running job whose queries run on timers.
+    With ``stop_on_first_end`` the job ends as soon as any of its queries
+    stops, the behaviour of a long-running job whose queries run on timers.
+    Only these queries are watched, not every query of the session.
     """
-    # The active session is per thread; callers on other threads pass theirs.
-    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     try:
         if stop_on_first_end:
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(poll_seconds)
         else:
             for q in queries:
                 q.awaitTermination()
