@@ -12,7 +12,7 @@ from climaflow.operators.reports import daily_json, daily_report
 from climaflow.operators.rollups import daily_average
 from climaflow.plans.common import table
 from climaflow.session import run_folder
-from climaflow.sources.tables import BATCH_COLUMN, conform, preview, read_daily, replace_table
+from climaflow.sources.tables import preview, read_daily, replace_table
 
 DAILY_WEATHER_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("city", T.StringType()),
@@ -137,9 +137,7 @@ def refresh_daily_dates(spark: SparkSession, store, batches: list[str], target:
     day is unchanged.  Returns the refreshed days.
     """
     feed = store.feed
-    appended = (spark.read.parquet(store.appends)
-                .where(F.col(BATCH_COLUMN).isin(*batches)))
-    fresh = conform(appended, store.schema)
+    fresh = store.appended(spark, batches)
     touched = fresh.select(utc_date(F.col("timestamp")).alias("date")).distinct()
     stats = fresh.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
                       F.count(F.lit(1)).alias("n"), F.count("timestamp").alias("timed")).first()

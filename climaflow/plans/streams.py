@@ -123,8 +123,7 @@ def appended_readings(spark: SparkSession, stores: dict[str, ReadingStore]) -> D
     cols = ["feed", "id", "city", "temperature", "humidity", "aqi", "pm25", "pm10", "timestamp"]
     parts = []
     for name, store in stores.items():
-        with_batch = spark.read.parquet(store.appends)
-        rows = with_batch.where(F.col("batch") != F.lit("_created")).withColumn("feed", F.lit(name))
+        rows = store.appended(spark).withColumn("feed", F.lit(name))
         for c in cols:
             if c not in rows.columns:
                 rows = rows.withColumn(c, F.lit(None).cast("double"))

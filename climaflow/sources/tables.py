@@ -115,6 +115,15 @@ class ReadingStore:
             out = out.unionByName(p)
         return out
 
+    def appended(self, spark: SparkSession, batches: list[str] | None = None) -> DataFrame:
+        """Rows this store's batches added (all, or only ``batches``), typed."""
+        with_batch = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+        rows = spark.read.schema(with_batch).format(self.fmt).load(self.appends)
+        rows = rows.where(F.col(BATCH_COLUMN) != F.lit(_EMPTY_BATCH))
+        if batches is not None:
+            rows = rows.where(F.col(BATCH_COLUMN).isin(*batches))
+        return conform(rows, self.schema)
+
     def append(self, rows: DataFrame, batch: str) -> str:
         """Writes ``rows`` as batch ``batch``; a retry of the same batch replaces it.
 
