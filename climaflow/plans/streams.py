@@ -91,11 +91,49 @@ def fan_out(spark: SparkSession, stream_of: Callable[[], DataFrame], run: str, t
     return queries
 
 
+def start_clean_log(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigger = S.DRAIN):
+    """Starts the query that writes the log without landing copies; returns it and its folder.
+
+    Copies are collapsed once here, so the queries reading the clean log
+    keep no de-duplication state of their own.  The file sink commits each
+    micro-batch to its metadata log, and readers of the folder see only
+    committed files.
+    """
+    path = f"{run}/clean_log"
+    query = S.start_append(log_stream(spark, source_dir), path, f"{run}/checkpoints/clean_log", trigger)
+    return query, path
+
+
 def run_fan_out(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigger = S.DRAIN,
                 console: bool = False) -> None:
-    """Runs the six fan-out queries until they drain, or, on a timer, until any one stops."""
-    queries = fan_out(spark, lambda: log_stream(spark, source_dir), run, trigger, console)
-    S.await_all(queries, stop_on_first_end=trigger.interval is not None)
+    """Runs the clean-log query and the six fan-out queries.
+
+    Draining, the clean log is written first and the fan-out then drains it;
+    on a timer all seven run together until any one stops.
+    """
+    clean, path = start_clean_log(spark, source_dir, run, trigger)
+    continuous = trigger.interval is not None
+    if not continuous:
+        S.await_all([clean])
+    elif not _wait_for_first_commit(clean):
+        S.await_all([clean])
+        return
+
+    def stream_of() -> DataFrame:
+        return read_log_stream(spark, path, collapse_copies=False)
+
+    queries = fan_out(spark, stream_of, run, trigger, console)
+    S.await_all(([clean] if continuous else []) + queries, stop_on_first_end=continuous)
+
+
+def _wait_for_first_commit(query, poll_seconds: int = 1) -> bool:
+    """Waits until a timer query has committed a batch (its sink folder exists); False if it stopped."""
+    while query.isActive:
+        progress = query.lastProgress
+        if progress is not None and progress.get("batchId", -1) >= 0:
+            return True
+        query.awaitTermination(poll_seconds)
+    return False
 
 
 def stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,10 +88,11 @@ def test_continuous_fan_out_stops_when_one_query_stops(spark):
 
     threading.Thread(target=job, daemon=True).start()
     deadline = time.time() + 60
-    while len(spark.streams.active) < 6 and time.time() < deadline:
+    # The clean-log query plus six fan-out queries.
+    while len(spark.streams.active) < 7 and time.time() < deadline:
         time.sleep(0.5)
-    assert len(spark.streams.active) == 6
-    spark.streams.active[0].stop()
+    assert len(spark.streams.active) == 7
+    spark.streams.active[-1].stop()
     assert done.wait(60)
     assert not spark.streams.active
     assert not errors
