@@ -116,6 +116,18 @@ def flatten_air(messages: DataFrame, value: str = "value") -> DataFrame:
     return kinds.select(*[c for c in messages.columns if c != value], *cols)
 
 
+def decode(messages: DataFrame, schema, value: str = "value", name: str = "msg") -> DataFrame:
+    """Decodes message bytes into ``schema`` with Spark's JSON reader; unknown fields are ignored.
+
+    Spark's own leaf rules apply (a number read into a string field keeps
+    its text, an object read into one becomes its JSON text).  For air
+    messages, :func:`decode_air` applies stricter leaf rules.
+    """
+    text = J.utf8_text(F.col(value))
+    return messages.select(*[c for c in messages.columns if c != value],
+                           F.from_json(text, schema).alias(name))
+
+
 def decode_air(messages: DataFrame, value: str = "value", name: str = "msg") -> DataFrame:
     """Decodes air messages into the nested record of :data:`AIR_MESSAGE_TYPE`.
 

@@ -121,7 +121,8 @@ def await_all(queries: list[StreamingQuery], stop_on_first_end: bool = False,
 
 
 def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, ReadingStore],
-                 quarantine: str | None, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+                 quarantine: str | None, checkpoint: str, trigger: Trigger = DRAIN,
+                 key: tuple[str, ...] = ("city", "timestamp")) -> StreamingQuery:
     """Continuously validates both feeds and appends new readings to their stores.
 
     Each micro-batch runs the batch consumer for each feed with the batch
@@ -136,7 +137,7 @@ def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, Readi
             for name, store in stores.items():
                 feed = FEEDS[name]
                 msgs = batch.where(F.col("topic") == F.lit(feed.topic))
-                ingest_messages(spark, msgs, feed, store, quarantine, f"epoch-{epoch}")
+                ingest_messages(spark, msgs, feed, store, quarantine, f"epoch-{epoch}", key)
         finally:
             batch.unpersist()
 

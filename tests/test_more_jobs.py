@@ -176,3 +176,15 @@ def test_weather_arrival_lag(spark):
         assert g["median_lag"] in values and g["p99_lag"] in values
         rank = values.index(g["median_lag"])
         assert abs(rank - len(values) // 2) <= max(2, len(values) // 50)
+
+
+def test_generic_decode_reads_a_schema(spark):
+    from climaflow.operators.messages import decode
+    from climaflow.schemas import AIR_MESSAGE_TYPE
+
+    # Made-up air messages.
+    df = spark.createDataFrame([(1, b'{"city":{"name":"S"},"aqi":57,"extra":1}'), (2, b"{"), (3, None)],
+                               "offset long, value binary")
+    got = {r["offset"]: r["msg"] for r in decode(df, AIR_MESSAGE_TYPE).collect()}
+    assert got[1]["city"]["name"] == "S" and got[1]["aqi"] == 57.0
+    assert got[3] is None
