@@ -90,23 +90,26 @@ STALE_AFTER_SECONDS = 86400
 
 
 def stale_cities(spark: SparkSession, source_dir: str, stale_after: int = STALE_AFTER_SECONDS) -> DataFrame:
-    """Per feed, cities whose newest stored reading is older than ``stale_after`` at the end of the log.
-
-    The end of the log is its latest broker time.  ``age`` is that minus
-    the city's newest reading time, in seconds; air reading times are
-    station wall-clock seconds, so their ages are off by the station's UTC
-    offset.  These are the cities whose dashboard card shows old data.
-    The newest time per city is a partial-then-final ``max``.
+    """Per feed, cities whose newest stored reading lags the feed's newest reading by more than ``stale_after``.
+
+    ``age`` is the feed's newest reading time minus the city's, in seconds:
+    how far a city's data trails the rest of its feed, which is what a
+    dashboard card showing old data looks like.  Air reading times are
+    station wall-clock seconds, so air ages are off by the stations' UTC
+    offsets.  The newest time per city is a partial-then-final ``max``; the
+    per-feed maximum is taken over those per-city rows.
     """
-    end = table(spark, source_dir, "topic_log").agg(F.max(F.unix_seconds("record_ts")).alias("end")).first()["end"]
     parts = []
     for feed in ("weather", "air"):
         newest = (table(spark, source_dir, f"{feed}_readings")
                   .where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
                   .groupBy("city").agg(F.max("timestamp").alias("last_timestamp")))
-        parts.append(newest.select(F.lit(feed).alias("feed"), "city", "last_timestamp",
-                                   (F.lit(end) - F.col("last_timestamp")).alias("age")))
-    both = parts[0].unionByName(parts[1])
-    if end is None:
-        return both.where(F.lit(False))
-    return both.where(F.col("age") > F.lit(stale_after))
+        end = newest.agg(F.max("last_timestamp").alias("end")).first()["end"]
+        if end is None:
+            continue
+        lagging = newest.select(F.lit(feed).alias("feed"), "city", "last_timestamp",
+                                (F.lit(end) - F.col("last_timestamp")).alias("age"))
+        parts.append(lagging.where(F.col("age") > F.lit(stale_after)))
+    if not parts:
+        return spark.createDataFrame([], "feed string, city string, last_timestamp bigint, age bigint")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
