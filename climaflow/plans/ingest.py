@@ -103,16 +103,20 @@ def recent_daily_from_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _poll_to_store(spark: SparkSession, accepted: DataFrame, feed: Feed, source_dir: str, job: str) -> DataFrame:
+    """First-wins in ``seq`` order against the store, ids after its largest, appended as one batch.
+
+    The new rows are written once with their ``seq`` (the job's report) and
+    appended to the store from that table.
+    """
     run = run_folder(spark, job)
     store = ReadingStore(feed, appends=f"{run}/store", base=[table_path(source_dir, f"{feed.name}_readings")])
     store.ensure(spark)
     stored = store.read(spark, exclude_batch="poll")
     fresh = new_readings(accepted, stored_in_range(stored, accepted), ["seq"], record_id=["seq"])
     rows = with_ids(fresh, ["seq"], store.last_id(spark, exclude_batch="poll"))
-    target = store.append(rows.drop("seq"), "poll")
-    with_seq = f"{run}/appended"
-    rows.write.mode("overwrite").parquet(with_seq)
-    written = spark.read.parquet(with_seq)
+    rows.write.mode("overwrite").parquet(f"{run}/appended")
+    written = spark.read.parquet(f"{run}/appended")
+    store.append(written.drop("seq"), "poll")
     return written.select("id", "seq", *[c for c in feed.store_schema.names if c != "id"])
 
 
