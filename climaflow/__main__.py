@@ -40,11 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output")
     parser.add_argument("--master")
-    parser.add_argument("--list", action="store_true")
+    parser.add_argument("--list", action="store_true", help="print the jobs with a one-line description")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name in sorted(available):
+            doc = (inspect.getdoc(available[name]) or "").split("\n")[0]
+            print(f"{name:30s} {doc}")
         return 0
     if args.job not in available or not args.source_dir:
         parser.error(f"unknown job or missing source folder; jobs: {', '.join(sorted(available))}")

@@ -79,7 +79,7 @@ def daily_averages_refresh(spark: SparkSession, source_dir: str, show: bool = Tr
 
 
 def daily_table_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replaces the daily weather table twice and returns the table read back."""
+    """Replaces the daily weather table (twice: a rerun leaves it unchanged) and returns it read back."""
     run = run_folder(spark, "daily-overwrite")
     target = f"{run}/daily_avg_weather"
     result = daily_avg_temperature(spark, source_dir)

@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 
 def test_lists_every_job(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == sorted(jobs())
     assert {"ingest_weather_log", "daily_averages_refresh", "stream_ingest", "latest_weather"} <= set(listed)
 
