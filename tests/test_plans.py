@@ -67,3 +67,19 @@ def test_kafka_records_map_to_the_log_columns(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     mapped = from_kafka(kafka)
     assert mapped.schema.simpleString() == LOG_SCHEMA.simpleString()
+
+
+def test_store_range_predicate_reaches_the_scan(spark):
+    from climaflow.operators.messages import validate_weather
+    from climaflow.operators.store import new_readings, stored_in_range
+    from climaflow.plans.common import table
+    from climaflow.sources.log import ARRIVAL_ORDER, topic_messages
+
+    d = data_dir("sf0.001")
+    incoming = validate_weather(topic_messages(table(spark, d, "topic_log"), "weather-data",
+                                               ["partition", "offset", "record_ts", "value"]))
+    stored = table(spark, d, "weather_readings")
+    fresh = new_readings(incoming, stored_in_range(stored, incoming), ARRIVAL_ORDER, record_id=["partition", "offset"])
+    text = plan_text(fresh)
+    assert "GreaterThanOrEqual(timestamp," in text and "LessThanOrEqual(timestamp," in text
+    assert "LeftAnti" in text
