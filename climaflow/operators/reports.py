@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from climaflow.functions.text import json_list, json_object, label, two_decimals
 
+# Text the dashboard widgets show for a missing value: weather, then air quality.
 NO_WEATHER = "N/A"
 NO_AIR = "No data available"
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+# Topic names of the two feeds in the message log.
 WEATHER_TOPIC = "weather-data"
 AIR_TOPIC = "air-quality-data"
 FEED_TOPICS = {"weather": WEATHER_TOPIC, "air": AIR_TOPIC}
