@@ -7,6 +7,7 @@ the source on its own, so one can be restarted without the others.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,19 +126,25 @@ def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, Readi
                  key: tuple[str, ...] = ("city", "timestamp")) -> StreamingQuery:
     """Continuously validates both feeds and appends new readings to their stores.
 
-    Each micro-batch runs the batch consumer for each feed with the batch
-    name ``epoch-<id>``.  Stores are append-only and a batch's output
+    Each micro-batch runs the batch consumer for each feed, the feeds
+    concurrently, with the batch name ``epoch-<id>``.  Stores are append-only and a batch's output
     replaces any earlier attempt of the same batch, so a replay after a
     restart stores nothing twice; keys already stored are skipped, so late
     readings of any age are accepted exactly once.
     """
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
+
+        def one_feed(name: str) -> None:
+            feed = FEEDS[name]
+            msgs = batch.where(F.col("topic") == F.lit(feed.topic))
+            ingest_messages(spark, msgs, feed, stores[name], quarantine, f"epoch-{epoch}", key)
+
         try:
-            for name, store in stores.items():
-                feed = FEEDS[name]
-                msgs = batch.where(F.col("topic") == F.lit(feed.topic))
-                ingest_messages(spark, msgs, feed, store, quarantine, f"epoch-{epoch}", key)
+            # The feeds write different stores, so their Spark jobs can run side by side.
+            with ThreadPoolExecutor(max_workers=len(stores)) as pool:
+                for done in [pool.submit(one_feed, name) for name in stores]:
+                    done.result()
         finally:
             batch.unpersist()
 
