@@ -23,7 +23,7 @@ from climaflow.sources.tables import ReadingStore, replace_table
 
 @dataclass(frozen=True)
 class Trigger:
-    """How often a query runs: drain what is there and stop, or run on a timer."""
+    """How often a query runs: drain what is there and stop, run on a timer, or run back to back."""
 
     available_now: bool = True
     interval: str | None = None
@@ -31,7 +31,9 @@ class Trigger:
     def apply(self, writer):
         if self.interval:
             return writer.trigger(processingTime=self.interval)
-        return writer.trigger(availableNow=True)
+        if self.available_now:
+            return writer.trigger(availableNow=True)
+        return writer  # Spark's default: the next micro-batch as soon as the last one ends
 
 
 DRAIN = Trigger()
