@@ -112,7 +112,7 @@ def run_fan_out(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigg
     on a timer all seven run together until any one stops.
     """
     clean, path = start_clean_log(spark, source_dir, run, trigger)
-    continuous = trigger.interval is not None
+    continuous = trigger.continuous
     if not continuous:
         S.await_all([clean])
     elif not _wait_for_first_commit(clean):

@@ -28,6 +28,11 @@ class Trigger:
     available_now: bool = True
     interval: str | None = None
 
+    @property
+    def continuous(self) -> bool:
+        """True when queries keep running instead of stopping once drained."""
+        return bool(self.interval) or not self.available_now
+
     def apply(self, writer):
         if self.interval:
             return writer.trigger(processingTime=self.interval)
