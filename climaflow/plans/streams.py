@@ -91,7 +91,8 @@ def fan_out(spark: SparkSession, stream_of: Callable[[], DataFrame], run: str, t
     return queries
 
 
-def start_clean_log(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigger = S.DRAIN):
+def start_clean_log(spark: SparkSession, source_dir: str | None, run: str, trigger: S.Trigger = S.DRAIN,
+                    source: Callable[[], DataFrame] | None = None):
     """Starts the query that writes the log without landing copies; returns it and its folder.
 
     Copies are collapsed once here, so the queries reading the clean log
@@ -100,18 +101,21 @@ def start_clean_log(spark: SparkSession, source_dir: str, run: str, trigger: S.T
     committed files.
     """
     path = f"{run}/clean_log"
-    query = S.start_append(log_stream(spark, source_dir), path, f"{run}/checkpoints/clean_log", trigger)
+    raw = source() if source is not None else log_stream(spark, source_dir)
+    query = S.start_append(raw, path, f"{run}/checkpoints/clean_log", trigger)
     return query, path
 
 
-def run_fan_out(spark: SparkSession, source_dir: str, run: str, trigger: S.Trigger = S.DRAIN,
-                console: bool = False) -> None:
+def run_fan_out(spark: SparkSession, source_dir: str | None, run: str, trigger: S.Trigger = S.DRAIN,
+                console: bool = False, source: Callable[[], DataFrame] | None = None) -> None:
     """Runs the clean-log query and the six fan-out queries.
 
-    Draining, the clean log is written first and the fan-out then drains it;
-    on a timer all seven run together until any one stops.
+    The log comes from ``source_dir`` or, when given, from ``source()`` (for
+    example Spark's Kafka source).  Draining, the clean log is written first
+    and the fan-out then drains it; continuously, all seven run together
+    until any one stops.
     """
-    clean, path = start_clean_log(spark, source_dir, run, trigger)
+    clean, path = start_clean_log(spark, source_dir, run, trigger, source)
     continuous = trigger.continuous
     if not continuous:
         S.await_all([clean])
