@@ -113,3 +113,28 @@ def test_published_weather_messages_validate_back(spark):
     assert_same_rows(back, want, "published weather messages")
     for r in msgs.limit(5).collect():
         assert set(json.loads(bytes(r["value"]).decode("utf-8"))) == {"city", "temperature", "humidity", "timestamp"}
+
+
+def test_route_splits_by_feed(spark):
+    from climaflow.operators.messages import route
+    from climaflow.plans.common import table
+
+    d = data_dir(D)
+    log = table(spark, d, "topic_log").select("topic", "partition", "offset", "value")
+    feeds = route(log)
+    routed = job("route_by_topic")(spark, d)
+    for name in ("weather", "air"):
+        got = {(r["partition"], r["offset"]) for r in feeds[name].collect()}
+        want = {(r["partition"], r["offset"]) for r in routed.where(routed.feed == name).collect()}
+        assert got == want
+
+
+def test_ordered_preview_is_the_top_rows(spark):
+    from pyspark.sql import functions as F
+
+    from climaflow.sources.tables import preview
+
+    daily = job("daily_avg_temperature")(spark, data_dir(D))
+    order = [F.col("date").desc_nulls_last(), F.col("city").asc_nulls_first()]
+    head = preview(daily, 5, show=False, order=order).collect()
+    assert head == daily.orderBy(*order).limit(5).collect()
