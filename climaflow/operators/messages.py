@@ -280,14 +280,18 @@ def check_weather(messages: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def check_air(messages: DataFrame, value: str = "value") -> DataFrame:
+def check_air(messages: DataFrame, value: str = "value", extra: dict[str, str] | None = None) -> DataFrame:
     """Strict air validation: keeps every row and adds ``reason`` and the values.
 
     ``city`` is the station name and ``timestamp`` is ``time.v``;
-    ``time.iso`` is not used.  Pollutants are optional.
+    ``time.iso`` is not used.  Pollutants are optional.  ``extra`` maps
+    column names to JSON paths read as text from the same parsed value
+    (for example ``{"tz": "$.time.tz"}``), so nothing is parsed twice.
     """
     staged = _staged_check(messages, value, AIR_RULES)
     ok = F.col("reason").isNull()
+    more = [F.when(ok, F.try_variant_get(F.col(_JSON), path, "string")).alias(name)
+            for name, path in (extra or {}).items()]
     return staged.select(
         *[c for c in messages.columns if c != value],
         "reason",
@@ -296,6 +300,7 @@ def check_air(messages: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, J.number_or_decimal_text(*_sub(5))).alias("pm25"),
         F.when(ok, J.number_or_decimal_text(*_sub(7))).alias("pm10"),
         F.when(ok, J.integer_or_digits(*_sub(9))).alias("timestamp"),
+        *more,
     )
 
 

@@ -188,3 +188,28 @@ def test_generic_decode_reads_a_schema(spark):
     got = {r["offset"]: r["msg"] for r in decode(df, AIR_MESSAGE_TYPE).collect()}
     assert got[1]["city"]["name"] == "S" and got[1]["aqi"] == 57.0
     assert got[3] is None
+
+
+def test_air_arrival_lag(spark):
+    import collections
+    import datetime as dt
+    import json as js
+
+    d = data_dir("odd")
+    lags = collections.defaultdict(list)
+    for r in feed_records(d, "air-quality-data").values():
+        row = B.validate_air(r["value"])
+        if row is None or row[4] is None:
+            continue
+        tz = js.loads(r["value"]).get("time", {}).get("tz")
+        if not (isinstance(tz, str) and len(tz) == 6 and tz[0] in "+-" and tz[3] == ":"):
+            continue
+        offset = (-1 if tz[0] == "-" else 1) * (int(tz[1:3]) * 3600 + int(tz[4:6]) * 60)
+        ts = r["record_ts"].astimezone(dt.timezone.utc)
+        lags[ts.date()].append(int(ts.timestamp()) - (row[4] - offset))
+    got = {r["date"]: r for r in job("air_arrival_lag")(spark, d).collect()}
+    assert set(got) == set(lags)
+    for day, values in lags.items():
+        g = got[day]
+        assert (g["readings"], g["late"], g["max_lag"]) == (len(values), sum(v > 3600 for v in values), max(values))
+        assert g["median_lag"] in values
