@@ -32,7 +32,8 @@ def _check(feed: Feed, messages: DataFrame) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store: ReadingStore,
-                    quarantine: str | None, batch: str, key: tuple[str, ...] = ("city", "timestamp")) -> DataFrame:
+                    quarantine: str | None, batch: str, key: tuple[str, ...] = ("city", "timestamp"),
+                    after: int | None = None) -> DataFrame:
     """Validates one feed's messages, appends the new readings and quarantines rejects.
 
     ``messages`` holds ``partition, offset, record_ts, value`` of the feed's
@@ -43,7 +44,9 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store:
     order.  Writing batch ``batch`` again replaces its earlier output, so a
     retried batch stores nothing twice.  ``key=("timestamp",)`` keeps one
     reading per second across all cities, like a unique constraint on the
-    time alone.  Returns the appended rows.
+    time alone.  ``after`` is the largest id stored before this batch when
+    the caller already knows it (a running consumer); otherwise it is read
+    from the store's id marks.  Returns the appended rows.
     """
     checked = _check(feed, messages.select("partition", "offset", "record_ts", "value"))
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
@@ -55,7 +58,8 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, feed: Feed, store:
         stored = store.read(spark, exclude_batch=batch)
         fresh = new_readings(accepted, stored_in_range(stored, accepted), ARRIVAL_ORDER, key=list(key),
                              record_id=RECORD)
-        rows = with_ids(fresh, ARRIVAL_ORDER, store.last_id(spark, exclude_batch=batch))
+        start = after if after is not None else store.last_id(spark, exclude_batch=batch)
+        rows = with_ids(fresh, ARRIVAL_ORDER, start)
         target = store.append(rows, batch)
     finally:
         checked.unpersist()

@@ -115,6 +115,14 @@ class ReadingStore:
             out = out.unionByName(p)
         return out
 
+    def batch_last_id(self, spark: SparkSession, batch: str) -> int | None:
+        """The largest id batch ``batch`` recorded, from its own mark (NULL-free, or None)."""
+        path = self._mark_path(batch)
+        if not _exists(spark, path):
+            return None
+        top = spark.read.schema(_MARK_SCHEMA).parquet(path).agg(F.max("max_id")).first()[0]
+        return int(top) if top is not None else None
+
     def appended(self, spark: SparkSession, batches: list[str] | None = None) -> DataFrame:
         """Rows this store's batches added (all, or only ``batches``), typed."""
         with_batch = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])

@@ -139,13 +139,23 @@ def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, Readi
     restart stores nothing twice; keys already stored are skipped, so late
     readings of any age are accepted exactly once.
     """
+    # Largest id per store after the last micro-batch of this run.  The first
+    # micro-batch after a (re)start reads the store's marks; later ones carry
+    # the id forward instead of reading a mark per earlier micro-batch.
+    known: dict[str, int] = {}
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
 
         def one_feed(name: str) -> None:
-            feed = FEEDS[name]
+            feed, store, label = FEEDS[name], stores[name], f"epoch-{epoch}"
             msgs = batch.where(F.col("topic") == F.lit(feed.topic))
-            ingest_messages(spark, msgs, feed, stores[name], quarantine, f"epoch-{epoch}", key)
+            ingest_messages(spark, msgs, feed, store, quarantine, label, key, after=known.get(name))
+            mark = store.batch_last_id(spark, label)
+            if mark is not None:
+                known[name] = mark
+            elif name not in known:
+                known[name] = store.last_id(spark)
 
         try:
             # The feeds write different stores, so their Spark jobs can run side by side.
