@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,3 +151,31 @@ def air_arrival_lag(spark: SparkSession, source_dir: str, late_after: int = LATE
         F.percentile_approx("lag", 0.5, 10000).alias("median_lag"),
         F.percentile_approx("lag", 0.99, 10000).alias("p99_lag"),
     )
+
+
+def _spelling_key(names: pd.Series) -> pd.Series:
+    """Case-folded, trimmed, NFC-composed form of each name (NULL stays NULL)."""
+    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names in the stores that differ only by case, surrounding space or Unicode form.
+
+    Readings are first counted per exact spelling (a partial-then-final
+    aggregate), so the normalization, which needs Python's Unicode tables,
+    runs once per distinct spelling rather than once per reading.  One row
+    per spelling of every normalized name that has more than one spelling:
+    ``feed``, the normalized ``name``, the ``spelling`` as stored and its
+    number of ``readings``.  The alias table and exact-match lookups treat
+    these as different places.
+    """
+    key = F.pandas_udf(_spelling_key, "string")
+    parts = []
+    for feed in ("weather", "air"):
+        counts = (table(spark, source_dir, f"{feed}_readings").where(F.col("city").isNotNull())
+                  .groupBy(F.col("city").alias("spelling")).agg(F.count(F.lit(1)).alias("readings")))
+        parts.append(counts.select(F.lit(feed).alias("feed"), key("spelling").alias("name"),
+                                   "spelling", "readings"))
+    spellings = parts[0].unionByName(parts[1])
+    several = spellings.groupBy("feed", "name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return spellings.join(several.drop("_n"), ["feed", "name"], "left_semi")

@@ -213,3 +213,22 @@ def test_air_arrival_lag(spark):
         g = got[day]
         assert (g["readings"], g["late"], g["max_lag"]) == (len(values), sum(v > 3600 for v in values), max(values))
         assert g["median_lag"] in values
+
+
+def test_city_spelling_variants(spark):
+    import collections
+    import unicodedata
+
+    d = data_dir("odd")
+    want = set()
+    for feed in ("weather", "air"):
+        counts = collections.Counter(r["city"] for r in pq.read_table(f"{d}/{feed}_readings.parquet").to_pylist()
+                                     if r["city"] is not None)
+        groups = collections.defaultdict(list)
+        for spelling, n in counts.items():
+            groups[unicodedata.normalize("NFC", spelling).strip().casefold()].append((spelling, n))
+        for name, members in groups.items():
+            if len(members) > 1:
+                want |= {(feed, name, s, n) for s, n in members}
+    got = {tuple(r) for r in job("city_spelling_variants")(spark, d).collect()}
+    assert got == want and want
