@@ -83,3 +83,10 @@ def test_store_range_predicate_reaches_the_scan(spark):
     text = plan_text(fresh)
     assert "GreaterThanOrEqual(timestamp," in text and "LessThanOrEqual(timestamp," in text
     assert "LeftAnti" in text
+
+
+def test_spelling_normalization_is_arrow_batched_after_counting(spark):
+    text = plan_text(job("city_spelling_variants")(spark, data_dir("sf0.001")))
+    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+    # The Python step sits above the per-spelling count, not on the readings scan.
+    assert text.index("ArrowEvalPython") < text.index("HashAggregate")
