@@ -153,11 +153,6 @@ def air_arrival_lag(spark: SparkSession, source_dir: str, late_after: int = LATE
     )
 
 
-def _spelling_key(names: pd.Series) -> pd.Series:
-    """Case-folded, trimmed, NFC-composed form of each name (NULL stays NULL)."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
-
-
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names in the stores that differ only by case, surrounding space or Unicode form.
 
@@ -169,7 +164,13 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     number of ``readings``.  The alias table and exact-match lookups treat
     these as different places.
     """
-    key = F.pandas_udf(_spelling_key, "string")
+    # Defined here so that Spark ships the function itself to its Python
+    # workers; they need not be able to import this package.
+    def spelling_key(names: pd.Series) -> pd.Series:
+        """Case-folded, trimmed, NFC-composed form of each name (NULL stays NULL)."""
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
+
+    key = F.pandas_udf(spelling_key, "string")
     parts = []
     for feed in ("weather", "air"):
         counts = (table(spark, source_dir, f"{feed}_readings").where(F.col("city").isNotNull())
