@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from climaflow.plans.common import table_path
 from climaflow.schemas import AIR, WEATHER, WEATHER_TOPIC, Feed
 from climaflow.session import run_folder
-from climaflow.sources.tables import ReadingStore
+from climaflow.sources.tables import ReadingStore, is_folder
 from climaflow.streaming import jobs as S
 from climaflow.streaming.source import read_log_stream
 
@@ -23,7 +23,14 @@ LOG_FILE = "topic_log.parquet"
 
 
 def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landed log in ``source_dir`` as a stream."""
+    """The landed log in ``source_dir`` as a stream.
+
+    ``topic_log.parquet`` may be one file or a folder of part files (as
+    Spark writes a table); both are streamed.
+    """
+    path = table_path(source_dir, "topic_log")
+    if is_folder(spark, path):
+        return read_log_stream(spark, path, files_per_trigger=files_per_trigger)
     return read_log_stream(spark, source_dir, glob=LOG_FILE, files_per_trigger=files_per_trigger)
 
 

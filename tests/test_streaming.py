@@ -96,3 +96,15 @@ def test_continuous_fan_out_stops_when_one_query_stops(spark):
     assert done.wait(60)
     assert not spark.streams.active
     assert not errors
+
+
+def test_streams_read_a_log_written_as_a_folder(spark):
+    import tempfile
+
+    d = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for name in ("topic_log", "weather_readings", "air_readings"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("running_avg_temperature", "stream_append_sink"):
+        assert_same_rows(job(name)(spark, folder).collect(), job(name)(spark, d).collect(), name)
+    assert job("stream_ingest")(spark, folder).count() == job("stream_ingest")(spark, d).count()
