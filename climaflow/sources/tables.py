@@ -35,18 +35,20 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path itself, as Spark resolves them."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a directory (a table written as part files)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
