@@ -6,14 +6,17 @@ the whole table.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaflow.llm import exact_dedup, language, packing, sharding, simhash, warc
+from climaflow.llm import (decontamination, exact_dedup, language, packing, personal_data, sharding, simhash,
+                           token_counts, warc)
 from climaflow.llm.tables import read_table
 
+VOCABULARY = "piece_bpe_32k.model"
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
 
 
@@ -27,6 +30,11 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"), "url")
 
 
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a text of the benchmark or a close rewording, with the text's id."""
+    return decontamination.find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
 def token_lengths(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``tokens``: words, numbers and single signs of the text."""
     return docs.select("doc_id", F.regexp_count("text", F.lit(TOKEN)).alias("tokens"))
@@ -42,6 +50,12 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, source_dir, "documents"), size=3, radius=3)
 
 
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of personal data in every document, with a digest of those that strict formats give."""
+    found = personal_data.find_personal_data(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
 def equal_text_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of equal texts; the newest (largest) id stays."""
     return exact_dedup.equal_texts(read_table(spark, source_dir, "documents"), keep="largest")
@@ -63,6 +77,16 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and unigram tokens of every document.
+
+    ``vocabulary`` is the path of a SentencePiece model; by default the one
+    named VOCABULARY in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"), token_counts.read_pieces(path))
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in 16 shards with nearly equal bytes."""
     placed = sharding.shard(read_table(spark, source_dir, "documents"), shards=16)
