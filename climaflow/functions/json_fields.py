@@ -16,10 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\r]"
+_END = "end of value"
 # A JSON number token, and numbers carried as text that validation accepts.
-NUMBER_TOKEN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_TEXT = r"^[0-9]+$"
+NUMBER_TOKEN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -41,16 +42,16 @@ def parse_json_text(text: Column, first: Column) -> Column:
     """VARIANT of a complete JSON text, or NULL when the text is not valid JSON.
 
     Repeated keys within one object and bare ``NaN`` are invalid.
-    ``try_parse_json`` stops after the first value, so the last character is
-    checked against the first to reject text after a complete value.
+    ``try_parse_json`` ignores what follows the first value, so the text is
+    parsed as the first of two items: text after the value breaks the list, ends
+    it early or moves the second item from its place.
     """
-    closed = (
-        F.when(first == "{", text.rlike(rf"\}}{_WS}*$"))
-        .when(first == "[", text.rlike(rf"\]{_WS}*$"))
-        .when(first == '"', text.rlike(rf'"{_WS}*$'))
-        .otherwise(text.rlike(rf"^{_WS}*(true|false|null|-?[0-9][0-9.eE+-]*){_WS}*$"))
-    )
-    return F.when(closed, F.try_parse_json(text))
+    def first_item(items: Column) -> Column:
+        alone = (F.try_variant_get(items, "$[1]", "string") == _END) & F.try_variant_get(items, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(first != "", F.transform(F.array(both), first_item)[0])  # the lambda reads one parse several times
 
 
 def is_falsy_json(text: Column, first: Column, parsed: Column) -> Column:

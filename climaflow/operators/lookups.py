@@ -44,6 +44,11 @@ def _requested(weather: DataFrame, city: str | None) -> DataFrame:
     return cities(weather) if city is None else for_city(cities(weather), city)
 
 
+def with_station(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``rows`` with the air ``station`` of their city: its alias, or the city itself without one."""
+    return rows.join(aliases, "city", "left").withColumn("station", F.coalesce("station", "city"))
+
+
 def air_for_cities(weather: DataFrame, air: DataFrame, aliases: DataFrame, city: str | None = None) -> DataFrame:
     """All air readings of each weather city's station (or of ``city``'s), with ``requested_city``."""
     stations = resolve_alias(_requested(weather, city), aliases).withColumnRenamed("city", "requested_city")

@@ -84,6 +84,8 @@ def number_rows(df: DataFrame, order: list[Column], within: list[str] | tuple =
         "_start",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
+    if not within:
+        offsets = F.broadcast(offsets)  # one row for each partition
     cond = [tagged["_part"] == offsets["_o_part"]] + [tagged[c].eqNullSafe(offsets[f"_o_{c}"]) for c in within]
     joined = tagged.join(offsets, on=reduce(lambda a, b: a & b, cond), how="inner")
     pos = F.col("_before") + (F.col("_local") - F.col("_start")) + F.lit(1)

@@ -94,7 +94,7 @@ def check_air_responses(responses: DataFrame) -> DataFrame:
         | ((dk == J.STRING) & data_text.contains("error"))
         | ((dk == J.ARRAY) & F.coalesce(F.array_contains(data_items, "error"), F.lit(False)))
     )
-    status_ok = J.string_value(*_s("status")) == "ok"
+    status_ok = F.coalesce(J.string_value(*_s("status")) == "ok", F.lit(False))
     accepted = (F.col(_TOP) == "{") & status_ok & dk.isNotNull() & ~flagged
     status = F.col("status_code")
     cause = (

@@ -79,12 +79,10 @@ def daily_averages_refresh(spark: SparkSession, source_dir: str, show: bool = Tr
 
 
 def daily_table_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replaces the daily weather table (twice: a rerun leaves it unchanged) and returns it read back."""
+    """Replaces the daily weather table and returns it read back."""
     run = run_folder(spark, "daily-overwrite")
     target = f"{run}/daily_avg_weather"
-    result = daily_avg_temperature(spark, source_dir)
-    replace_table(result, target)
-    replace_table(result, target)
+    replace_table(daily_avg_temperature(spark, source_dir), target)
     return read_daily(spark, target, DAILY_WEATHER_SCHEMA)
 
 
@@ -115,11 +113,10 @@ def daily_weather_with_air(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("city").isNotNull() & F.col("timestamp").isNotNull())
     air = table(spark, source_dir, "air_readings")
     daily_w = daily_average(weather, "temperature")
-    stations = L.resolve_alias(L.cities(weather), table(spark, source_dir, "city_aliases"))
     daily_a = (air.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
                .select(utc_date(F.col("timestamp")).alias("_date"), F.col("city").alias("_station"), "aqi")
                .groupBy("_date", "_station").agg(F.avg("aqi").alias("avg_aqi")))
-    with_station = daily_w.join(stations, "city", "inner")
+    with_station = L.with_station(daily_w, table(spark, source_dir, "city_aliases"))
     joined = with_station.join(
         daily_a, (F.col("date") == F.col("_date")) & (F.col("station") == F.col("_station")), "left")
     return joined.select("date", "city", "station", "avg_temperature", "avg_aqi")

@@ -115,6 +115,8 @@ def _poll_to_store(spark: SparkSession, accepted: DataFrame, feed: Feed, source_
     run = run_folder(spark, job)
     store = ReadingStore(feed, appends=f"{run}/store", base=[table_path(source_dir, f"{feed.name}_readings")])
     store.ensure(spark)
+    accepted.write.parquet(f"{run}/accepted")  # parsed once; the time range and the rows both read it
+    accepted = spark.read.parquet(f"{run}/accepted")
     stored = store.read(spark, exclude_batch="poll")
     fresh = new_readings(accepted, stored_in_range(stored, accepted), ["seq"], record_id=["seq"])
     rows = with_ids(fresh, ["seq"], store.last_id(spark, exclude_batch="poll"))

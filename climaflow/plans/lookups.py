@@ -62,9 +62,8 @@ def dashboard_city_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     air = table(spark, source_dir, "air_readings")
     aliases = table(spark, source_dir, "city_aliases")
     newest = L.latest(weather).select("city", "temperature", "humidity")
-    stations = L.resolve_alias(L.cities(weather), aliases)
     firsts = L.first_stored(air).select(F.col("city").alias("_station"), "aqi", "pm25", "pm10")
-    cards = newest.join(stations, "city", "inner").join(firsts, F.col("station") == F.col("_station"), "left")
+    cards = L.with_station(newest, aliases).join(firsts, F.col("station") == F.col("_station"), "left")
     return cards.select(
         "city",
         label(F.col("temperature"), " °C", NO_WEATHER).alias("temperature_label"),
@@ -72,3 +71,26 @@ def dashboard_city_cards(spark: SparkSession, source_dir: str) -> DataFrame:
         "station",
         *[label(F.col(c), "", NO_AIR).alias(f"{c}_label") for c in ("aqi", "pm25", "pm10")],
     )
+
+
+def one_city_lookups(spark: SparkSession, source_dir: str, city: str | None = DEFAULT_CITY) -> DataFrame:
+    """Newest weather, weather history and air readings of one city, as the three routes of an API need them.
+
+    ``lookup`` names the route: ``weather``, ``history`` (``pos`` counts from the
+    newest reading) and ``air_quality``, the readings of the city's station.
+    An unknown or NULL city gives no rows.
+    """
+    history = L.history(L.for_city(table(spark, source_dir, "weather_readings"), city))
+    asked = spark.createDataFrame([(city,)], "city string").where(F.col("city").isNotNull())
+    station = L.with_station(asked, table(spark, source_dir, "city_aliases")).select("station").first()
+    air = L.for_city(table(spark, source_dir, "air_readings"), station["station"] if station else None)
+    weather = [F.col(c) for c in ("temperature", "humidity")] + [F.lit(None).cast("double").alias(c) for c in ("aqi", "pm25", "pm10")]
+    routes = [
+        (history.where("pos = 1"), "weather", F.col("pos").cast("int"), weather),
+        (history, "history", F.col("pos").cast("int"), weather),
+        (air, "air_quality", F.lit(None).cast("int"),
+         [F.lit(None).cast("double").alias(c) for c in ("temperature", "humidity")] + [F.col(c) for c in ("aqi", "pm25", "pm10")]),
+    ]
+    found = [rows.select(F.lit(name).alias("lookup"), pos.alias("pos"), "id", "city", *values, "timestamp")
+             for rows, name, pos, values in routes]
+    return found[0].unionByName(found[1]).unionByName(found[2])

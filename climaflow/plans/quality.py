@@ -13,7 +13,7 @@ from climaflow.operators import lookups as L
 from climaflow.operators import messages as M
 from climaflow.plans.common import table
 from climaflow.schemas import AIR_TOPIC, WEATHER_TOPIC
-from climaflow.sources.log import collapse_copies, spread, topic_messages
+from climaflow.sources.log import collapse_copies, topic_messages
 
 
 def rejects_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def rejects_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     poller change.  The counts are a partial-then-final aggregation.
     """
     log = table(spark, source_dir, "topic_log")
-    feeds = spread(log.where(F.col("topic").isin(WEATHER_TOPIC, AIR_TOPIC))
-                   .select("topic", "partition", "offset", "record_ts", "value"))
+    feeds = log.where(F.col("topic").isin(WEATHER_TOPIC, AIR_TOPIC)).select(
+        "topic", "partition", "offset", "record_ts", "value")
     bad = collapse_copies(M.rejects(feeds), ["topic", "partition", "offset"])
     feed = F.when(F.col("topic") == WEATHER_TOPIC, "weather").otherwise("air")
     dated = bad.select(feed.alias("feed"), "reason",
@@ -180,3 +180,14 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     spellings = parts[0].unionByName(parts[1])
     several = spellings.groupBy("feed", "name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return spellings.join(several.drop("_n"), ["feed", "name"], "left_semi")
+
+
+def station_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean AQI per station and local hour of day: each station's daily pollution cycle.
+
+    Stored air times are station wall-clock times, so no zone applies.
+    Readings without a time form an hour of their own, NULL.
+    """
+    hour = (F.pmod(F.col("timestamp"), F.lit(86_400)) / 3600).cast("int")
+    air = table(spark, source_dir, "air_readings")
+    return air.groupBy("city", hour.alias("hour")).agg(F.avg("aqi").alias("avg_aqi"))

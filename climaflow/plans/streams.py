@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaflow.plans.common import table_path
+from climaflow.plans.common import table, table_path
 from climaflow.schemas import AIR, WEATHER, WEATHER_TOPIC, Feed
 from climaflow.session import run_folder
 from climaflow.sources.tables import ReadingStore, is_folder
@@ -20,24 +20,26 @@ from climaflow.streaming import jobs as S
 from climaflow.streaming.source import read_log_stream
 
 LOG_FILE = "topic_log.parquet"
+RESUME_FILES = 1000  # files in one micro-batch of the resumed stream
 
 
-def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landed log in ``source_dir`` as a stream.
+def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None,
+               topic: str | None = None) -> DataFrame:
+    """The landed log in ``source_dir``, or one topic of it, as a stream.
 
     ``topic_log.parquet`` may be one file or a folder of part files (as
     Spark writes a table); both are streamed.
     """
     path = table_path(source_dir, "topic_log")
     if is_folder(spark, path):
-        return read_log_stream(spark, path, files_per_trigger=files_per_trigger)
-    return read_log_stream(spark, source_dir, glob=LOG_FILE, files_per_trigger=files_per_trigger)
+        return read_log_stream(spark, path, files_per_trigger=files_per_trigger, topic=topic)
+    return read_log_stream(spark, source_dir, glob=LOG_FILE, files_per_trigger=files_per_trigger, topic=topic)
 
 
 def topic_stream_scan(spark: SparkSession, source_dir: str, topic: str = WEATHER_TOPIC) -> DataFrame:
     """One topic streamed from its earliest record with the log's fixed columns."""
     run = run_folder(spark, "topic-scan")
-    stream = log_stream(spark, source_dir).where(F.col("topic") == F.lit(topic))
+    stream = log_stream(spark, source_dir, topic=topic)
     rows = stream.select("partition", "offset", "record_ts", "key", "value")
     S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")])
     return spark.read.parquet(f"{run}/rows")
@@ -45,7 +47,7 @@ def topic_stream_scan(spark: SparkSession, source_dir: str, topic: str = WEATHER
 
 def _running(spark: SparkSession, source_dir: str, feed: Feed, job: str) -> DataFrame:
     run = run_folder(spark, job)
-    means = S.running_means(log_stream(spark, source_dir), feed)
+    means = S.running_means(log_stream(spark, source_dir, topic=feed.topic), feed)
     S.await_all([S.start_snapshot(means, f"{run}/snapshot", f"{run}/checkpoint")])
     return spark.read.parquet(f"{run}/snapshot")
 
@@ -70,10 +72,26 @@ def stream_snapshot_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return _running(spark, source_dir, WEATHER, "snapshot-table")
 
 
+def stream_checkpoint_resume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running mean temperature per city from a stream that is stopped midway and restarted.
+
+    The log lands in two deliveries that overlap in time.  The query stops after
+    the first and resumes from its checkpoint once the second is there.
+    """
+    run = run_folder(spark, "resume")
+    log = table(spark, source_dir, "topic_log")
+    early = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(3)) == 0
+    for delivery, rows in enumerate([log.where(early), log.where(~early)]):
+        rows.write.parquet(f"{run}/landing/{delivery}")
+        stream = read_log_stream(spark, f"{run}/landing/*", files_per_trigger=RESUME_FILES, topic=WEATHER_TOPIC)
+        S.await_all([S.start_snapshot(S.running_means(stream, WEATHER), f"{run}/snapshot", f"{run}/checkpoint")])
+    return spark.read.parquet(f"{run}/snapshot")
+
+
 def stream_append_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each parsed weather message emitted once to an append-only output."""
     run = run_folder(spark, "append-sink")
-    rows = S.parsed_rows(log_stream(spark, source_dir), WEATHER)
+    rows = S.parsed_rows(log_stream(spark, source_dir, topic=WEATHER_TOPIC), WEATHER)
     S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")])
     return spark.read.parquet(f"{run}/rows")
 

@@ -39,25 +39,15 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict
 
 
 def topic_messages(log: DataFrame, topic: str, columns: list[str] | None = None,
-                   parse_follows: bool = True) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Records of one topic (exact name), projected early so the scan prunes columns.
 
-    Parsing JSON is the costly step that follows.  When the scan yields fewer
-    partitions than the cluster has cores (one large file or row group), the
-    projected records are spread round-robin first; a scan of many files is
-    left as it is, and so is a job that does not parse (``parse_follows``).
+    Parsing JSON is the costly step that follows.  A log that lies in one large
+    file can be dealt over ``partitions`` tasks first.
     """
     cols = columns or [f.name for f in LOG_SCHEMA.fields]
     records = log.where(F.col("topic") == F.lit(topic)).select(*cols)
-    return spread(records) if parse_follows else records
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if its scan is narrower."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return records.repartition(partitions) if partitions else records
 
 
 def collapse_copies(df: DataFrame, record_id: list[str] | None = None) -> DataFrame:

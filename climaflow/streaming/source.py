@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climaflow.schemas import LOG_SCHEMA
-from climaflow.sources.log import from_kafka
-
-# Landing copies carry the broker's append time of the original record, so a
-# copy that turns up after this delay is older than the watermark and dropped
-# as late; state for record ids is evicted after the same delay.
-COPY_DELAY = "7 days"
-
+from climaflow.sources.log import RECORD_ID, from_kafka
 
 def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
                     files_per_trigger: int | None = None, fmt: str = "parquet",
                     options: dict | None = None, collapse_copies: bool | None = None,
-                    copy_delay: str = COPY_DELAY) -> DataFrame:
+                    topic: str | None = None) -> DataFrame:
     """The log's fixed columns as a stream, one row per (topic, partition, offset).
 
     ``fmt="kafka"`` subscribes to a broker instead (``options`` carry the
     servers, ``subscribe`` and ``startingOffsets=earliest``).  The Kafka
     source never repeats a record, so by default only landed files get the
-    copy collapse and its de-duplication state.
+    copy collapse.  Its state holds the id of every record seen: files may land
+    in any order and long after the broker time of their records, so no id can
+    ever be forgotten without losing or repeating a message.  With ``topic``
+    only that topic's records are shuffled and remembered.
     """
     if collapse_copies is None:
         collapse_copies = fmt != "kafka"
@@ -35,7 +33,6 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
         stream = reader.load(path)
-    if not collapse_copies:
-        return stream
-    keyed = stream.withWatermark("record_ts", copy_delay)
-    return keyed.dropDuplicates(["topic", "partition", "offset", "record_ts"])
+    if topic:
+        stream = stream.where(F.col("topic") == F.lit(topic))
+    return stream.dropDuplicates(RECORD_ID) if collapse_copies else stream

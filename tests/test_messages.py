@@ -136,3 +136,30 @@ def test_unwrap_air_and_failures(spark, scale):
         else:
             assert r["seq"] not in got
             assert fails[("air", r["seq"])] == cause, r
+
+
+def test_text_after_a_complete_value_is_malformed(spark):
+    """Made-up messages: a valid one followed by more text, and digits followed by a line break."""
+    from climaflow.operators.messages import check_weather
+
+    good = '{"city":"A","temperature":1,"humidity":2,"timestamp":3}'
+    texts = [good, f" {good}\n", f'{good} {{"x":1}}', f"{good}garbage}}", f"{good}}}", f"{good}]}}", f'{good},"end of value"',
+             good.replace("3", '"3\\n"')]
+    rows = spark.createDataFrame([(0, i, bytearray(t.encode())) for i, t in enumerate(texts)],
+                                 "partition int, offset long, value binary")
+    got = {r["offset"]: r["reason"] for r in check_weather(rows).collect()}
+    assert [got[i] for i in range(7)] == [None, None] + ["malformed_json"] * 5
+    stored = {r["offset"]: r["timestamp"] for r in check_weather(rows).collect()}
+    assert stored[7] is None or got[7] is not None
+
+
+def test_air_responses_need_the_status_ok(spark):
+    """Made-up responses without a status, or with one of another kind."""
+    from climaflow.operators.responses import check_air_responses
+
+    bodies = ['{"status":"ok","data":{"aqi":1}}', '{"data":{"aqi":1}}', '{"status":null,"data":{"aqi":1}}',
+              '{"status":1,"data":{"aqi":1}}', '{"status":"OK","data":{"aqi":1}}']
+    rows = spark.createDataFrame([(i, "c", None, 200, b) for i, b in enumerate(bodies)],
+                                 "seq long, requested_city string, polled_at timestamp, status_code int, body string")
+    got = {r["seq"]: r["cause"] for r in check_air_responses(rows).collect()}
+    assert got == {0: None, 1: "provider_error", 2: "provider_error", 3: "provider_error", 4: "provider_error"}

@@ -50,3 +50,17 @@ def test_first_and_latest_per_key(spark):
     for city in {r[1] for r in data if r[1] is not None}:
         rows = sorted((r for r in data if r[1] == city), key=lambda r: (r[3] is None, -(r[3] or 0), r[0]))
         assert latest[city] == rows[0][0]
+
+
+def test_numbering_needs_no_second_shuffle_at_scale(spark):
+    from tests.conftest import data_dir
+    from tests.jobs import job
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        for name in ("topics_replay_scan", "assign_reading_ids"):
+            plan = job(name)(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

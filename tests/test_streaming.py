@@ -108,3 +108,63 @@ def test_streams_read_a_log_written_as_a_folder(spark):
     for name in ("running_avg_temperature", "stream_append_sink"):
         assert_same_rows(job(name)(spark, folder).collect(), job(name)(spark, d).collect(), name)
     assert job("stream_ingest")(spark, folder).count() == job("stream_ingest")(spark, d).count()
+
+
+def land_backwards(spark, d, folder):
+    """The log as deliveries months apart, the newest first, with copies of records in other files."""
+    log = spark.read.parquet(f"{d}/topic_log.parquet")
+    days = F.datediff(F.col("record_ts"), F.lit("2025-09-01"))
+    for delivery, low in enumerate([60, 30, -100]):
+        high = 1000 if delivery == 0 else [60, 30, -100][delivery - 1]
+        part = log.where((days >= low) & (days < high))
+        copies = log.where((days >= high) & (F.col("offset") % 7 == 0))
+        part.unionByName(copies).coalesce(1).write.parquet(f"{folder}/{delivery}")
+    return log
+
+
+def test_streams_lose_nothing_that_lands_late(spark):
+    from climaflow.plans import streams
+    from climaflow.session import run_folder
+    from climaflow.streaming import jobs as S
+    from climaflow.streaming.source import read_log_stream
+
+    d = data_dir("odd")
+    run = run_folder(spark, "late")
+    land_backwards(spark, d, f"{run}/landing")
+
+    def stream(topic=None):
+        return read_log_stream(spark, f"{run}/landing/*", files_per_trigger=1, topic=topic)
+
+    S.await_all([S.start_append(S.parsed_rows(stream("weather-data"), streams.WEATHER), f"{run}/rows", f"{run}/rows-state")])
+    assert_same_rows(spark.read.parquet(f"{run}/rows").collect(), job("flatten_weather")(spark, d).collect(), "late rows")
+    S.await_all([S.start_snapshot(S.running_means(stream("air-quality-data"), streams.AIR), f"{run}/means", f"{run}/means-state")])
+    assert_same_rows(spark.read.parquet(f"{run}/means").collect(), _batch_means(spark, d, "flatten_air", "aqi").collect(), "late means")
+
+
+def test_late_deliveries_reach_the_stores_across_restarts(spark):
+    from climaflow.plans.common import table_path
+    from climaflow.plans.streams import appended_readings, ingest_stream
+    from climaflow.schemas import AIR, WEATHER
+    from climaflow.session import run_folder
+    from climaflow.sources.tables import ReadingStore
+    from climaflow.streaming.source import read_log_stream
+
+    d = data_dir("odd")
+    run = run_folder(spark, "late-ingest")
+    land_backwards(spark, d, f"{run}/staged")
+    stores = {f.name: ReadingStore(f, appends=f"{run}/{f.name}", base=[table_path(d, f"{f.name}_readings")])
+              for f in (WEATHER, AIR)}
+    for delivery in range(3):
+        spark.read.parquet(f"{run}/staged/{delivery}").write.parquet(f"{run}/landing/{delivery}")
+        ingest_stream(spark, read_log_stream(spark, f"{run}/landing/*", files_per_trigger=1), stores, run)
+    got = appended_readings(spark, stores).where("city is not null and timestamp is not null")
+    for feed in ("weather", "air"):
+        want = job(f"ingest_{feed}_log")(spark, d).where("city is not null and timestamp is not null")
+        assert_same_rows(got.where(F.col("feed") == feed).select("city", "timestamp").collect(),
+                         want.select("city", "timestamp").collect(), feed)
+
+
+def test_resumed_stream_equals_uninterrupted_run(spark):
+    d = data_dir("odd")
+    assert_same_rows(job("stream_checkpoint_resume")(spark, d).collect(),
+                     _batch_means(spark, d, "flatten_weather", "temperature").collect(), "resumed")
