@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ class LanguageModel:
     log_prob: np.ndarray
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
+def _chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Lower-cased texts in lists of about CHUNK_CHARS characters; a longer text is a list of its own."""
     held, chars = [], 0
     for text in texts:
@@ -102,7 +102,7 @@ def train(examples: DataFrame, rows_per_language: int = 10_000) -> LanguageModel
     return LanguageModel(languages, np.full(len(languages), -np.log(max(1, len(languages)))), log_prob.astype(np.float32))
 
 
-def score(texts: list[str | None], model: LanguageModel) -> np.ndarray:
+def score(texts: Iterable[str | None], model: LanguageModel) -> np.ndarray:
     """Probability of each language (columns) for each text (rows)."""
     logs = []
     for chunk in _chunks(texts):
@@ -127,22 +127,21 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_prior, model.log_prob))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: pa.Array) -> pa.Array:
         model = LanguageModel(*sent.value)
-        for batch in batches:
-            *rest, text, letters = batch.columns
-            langs, scores = [UNKNOWN] * len(text), np.zeros(len(text))
-            which = np.flatnonzero(letters.to_numpy(zero_copy_only=False))
-            if len(which) and model.languages:
-                odds = score(text.take(pa.array(which)).to_pylist(), model)
-                best = odds.argmax(axis=1)
-                scores[which] = odds[np.arange(len(which)), best]
-                for row, lang in zip(which, best):
-                    langs[row] = model.languages[lang]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(langs, pa.string()), pa.array(scores)],
-                                             names=[*batch.schema.names[:-2], "lang_pred", "score"])
-
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
-    rows = docs.select(*kept, F.col(text_column).alias("_text"), has_letter(F.col(text_column)).alias("_letters"))
-    return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+        langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        which = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
+        if len(which) and model.languages:
+            odds = score((texts[row].as_py() for row in which.tolist()), model)
+            best = odds.argmax(axis=1)
+            scores[which] = odds[np.arange(len(which)), best]
+            for row, lang in zip(which, best):
+                langs[row] = model.languages[lang]
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], names=["lang_pred", "score"])
+
+    # Only the text goes to Python; all other columns stay in the JVM.
+    judge = F.arrow_udf(predict, "lang_pred string, score double")
+    text = F.col(text_column)
+    judged = judge(F.when(has_letter(text), text))
+    kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*kept, judged["lang_pred"].alias("lang_pred"), judged["score"].alias("score"))
