@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from climaflow.plans import daily, ingest, lookups, messages, quality, readings, responses, streams
+from climaflow.plans import analysis, daily, ingest, lookups, messages, quality, readings, responses, streams
 from climaflow.session import build_session
 
-_MODULES = [messages, responses, ingest, readings, lookups, daily, quality, streams]
+_MODULES = [messages, responses, ingest, readings, lookups, daily, quality, analysis, streams]
 
 
 def jobs() -> dict:

@@ -37,3 +37,15 @@ def local_date(seconds: Column, zone: str = "UTC") -> Column:
     wall_utc = F.timestamp_add("SECOND", F.when(inside, seconds), F.expr(_EPOCH_NTZ))
     wall_local = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_utc)
     return wall_local.cast("date")
+
+
+def offset_seconds(offset: Column) -> Column:
+    """Seconds east of UTC from a ``+HH:MM`` or ``-HH:MM`` offset; NULL for any other text."""
+    size = F.substring(offset, 2, 2).try_cast("int") * 3600 + F.substring(offset, 5, 2).try_cast("int") * 60
+    signed = F.when(F.substring(offset, 1, 1) == "-", -size).otherwise(size)
+    return F.when(offset.rlike(r"^[+-][0-9]{2}:[0-9]{2}\z"), signed)
+
+
+def utc_hour(seconds: Column) -> Column:
+    """Start of the UTC hour that holds the epoch seconds; NULL outside the years 1-9999."""
+    return F.timestamp_seconds(F.when(_in_range(seconds), F.floor(seconds / F.lit(3600)) * 3600))

@@ -285,13 +285,12 @@ def check_air(messages: DataFrame, value: str = "value", extra: dict[str, str] |
 
     ``city`` is the station name and ``timestamp`` is ``time.v``;
     ``time.iso`` is not used.  Pollutants are optional.  ``extra`` maps
-    column names to JSON paths read as text from the same parsed value
-    (for example ``{"tz": "$.time.tz"}``), so nothing is parsed twice.
+    column names to JSON paths (for example ``{"tz": "$.time.tz"}``) whose
+    VARIANT is read from the same parsed value, so nothing is parsed twice.
     """
     staged = _staged_check(messages, value, AIR_RULES)
     ok = F.col("reason").isNull()
-    more = [F.when(ok, F.try_variant_get(F.col(_JSON), path, "string")).alias(name)
-            for name, path in (extra or {}).items()]
+    more = [F.when(ok, J.field(F.col(_JSON), path)).alias(name) for name, path in (extra or {}).items()]
     return staged.select(
         *[c for c in messages.columns if c != value],
         "reason",

@@ -37,14 +37,19 @@ def _k(n: str) -> Column:
     return F.col(f"_k_{n}")
 
 
-def check_weather_responses(responses: DataFrame) -> DataFrame:
+def _extra(ok: Column, extra: dict[str, str] | None) -> list[Column]:
+    """The VARIANT at each JSON path of an accepted body, under the given names."""
+    return [F.when(ok, J.field(F.col(_JSON), path)).alias(name) for name, path in (extra or {}).items()]
+
+
+def check_weather_responses(responses: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Every weather response with ``cause`` (NULL when accepted) and the normalized fields.
 
     Accepted: a status below 400 and a JSON object body holding ``name``,
     ``main`` (an object with ``temp`` and ``humidity``) and ``dt``; an
     explicit null counts as present.  ``city`` is the body's ``name`` (not
     the requested city), measures are JSON numbers, ``timestamp`` is a whole
-    JSON number.
+    JSON number.  ``extra`` maps column names to further JSON paths of the body.
     """
     paths = {"name": "$.name", "main": "$.main", "temp": "$.main.temp", "hum": "$.main.humidity", "dt": "$.dt"}
     df = _subs(_parsed(responses), paths)
@@ -67,6 +72,7 @@ def check_weather_responses(responses: DataFrame) -> DataFrame:
         F.when(ok, J.number_value(*_s("temp"))).alias("temperature"),
         F.when(ok, J.number_value(*_s("hum"))).alias("humidity"),
         F.when(ok, J.whole_number(*_s("dt"))).alias("timestamp"),
+        *_extra(ok, extra),
     )
 
 
@@ -76,13 +82,14 @@ def normalize_weather(responses: DataFrame) -> DataFrame:
     return keep_rows(checked, F.col("cause").isNull(), ["seq", "city", "temperature", "humidity", "timestamp"])
 
 
-def check_air_responses(responses: DataFrame) -> DataFrame:
+def check_air_responses(responses: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Every air response with ``cause`` (NULL when accepted) and ``data`` as JSON text.
 
     Accepted: status exactly 200, a JSON object body whose ``status`` is the
     string ``"ok"`` and which has a ``data`` key, where ``data`` is not an
     object with an ``error`` key, a string containing ``error``, or an array
-    holding the string ``"error"``.
+    holding the string ``"error"``.  ``extra`` maps column names to further
+    JSON paths of the body.
     """
     paths = {"status": "$.status", "data": "$.data", "err": "$.data.error"}
     df = _subs(_parsed(responses), paths)
@@ -107,6 +114,7 @@ def check_air_responses(responses: DataFrame) -> DataFrame:
         *responses.columns,
         cause.alias("cause"),
         F.when(cause.isNull(), J.json_text(data)).alias("data"),
+        *_extra(cause.isNull(), extra),
     )
 
 

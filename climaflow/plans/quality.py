@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaflow.functions.dates import utc_date
+from climaflow.functions.dates import offset_seconds, utc_date
 from climaflow.operators import lookups as L
 from climaflow.operators import messages as M
 from climaflow.plans.common import table
@@ -118,38 +118,31 @@ def stale_cities(spark: SparkSession, source_dir: str, stale_after: int = STALE_
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def _offset_seconds(tz: Column) -> Column:
-    """Seconds east of UTC from a ``+HH:MM`` / ``-HH:MM`` offset; NULL for any other text."""
-    parts = F.regexp_extract_all(tz, F.lit(r"^([+-])([0-9]{2}):([0-9]{2})$"), F.lit(0))
-    sign = F.when(F.substring(tz, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(tz, 2, 2).try_cast("int")
-    minutes = F.substring(tz, 5, 2).try_cast("int")
-    return F.when(F.size(parts) == 1, sign * (hours * 3600 + minutes * 60))
-
-
 def air_arrival_lag(spark: SparkSession, source_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """How late air readings reach the log, per UTC day of the broker time.
 
     Air reading times (``time.v``) are station wall-clock seconds; the
     message's ``time.tz`` offset turns them into UTC before the lag is
-    taken.  Accepted messages without a readable offset are left out.
-    Otherwise as :func:`weather_arrival_lag`.
+    taken.  ``no_offset`` counts the day's accepted readings without a
+    readable offset; the other columns leave them out.  Otherwise as
+    :func:`weather_arrival_lag`.
     """
     log = table(spark, source_dir, "topic_log")
     msgs = topic_messages(log, AIR_TOPIC, ["partition", "offset", "record_ts", "value"])
     checked = M.check_air(msgs, extra={"tz": "$.time.tz"})
-    readings = collapse_copies(M.accepted(checked), ["partition", "offset"])
-    utc_reading = F.col("timestamp") - _offset_seconds(F.col("tz"))
+    readings = collapse_copies(M.accepted(checked), ["partition", "offset"]).where(F.col("timestamp").isNotNull())
+    utc_reading = F.col("timestamp") - offset_seconds(F.col("tz").try_cast("string"))
     lagged = readings.select(
         utc_date(F.unix_seconds("record_ts")).alias("date"),
         (F.unix_seconds("record_ts") - utc_reading).alias("lag"),
-    ).where(F.col("lag").isNotNull())
+    )
     return lagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("readings"),
+        F.count("lag").alias("readings"),
         F.sum(F.when(F.col("lag") > late_after, 1).otherwise(0)).alias("late"),
         F.max("lag").alias("max_lag"),
         F.percentile_approx("lag", 0.5, 10000).alias("median_lag"),
         F.percentile_approx("lag", 0.99, 10000).alias("p99_lag"),
+        F.count_if(F.col("lag").isNull()).alias("no_offset"),
     )
 
 

@@ -88,6 +88,28 @@ def stream_checkpoint_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/snapshot")
 
 
+def run_hourly_averages(stream_of: Callable[[str], DataFrame], run: str, trigger: S.Trigger = S.DRAIN) -> None:
+    """Keeps hourly means of both feeds in ``run``; run again, it goes on from its checkpoint.
+
+    ``stream_of(topic)`` returns a fresh stream of one topic.
+    """
+    hours = S.hourly_means(stream_of(WEATHER_TOPIC), WEATHER).unionByName(S.hourly_means(stream_of(AIR.topic), AIR))
+    means = hours.groupBy("feed", "hour_start", "city").agg(F.avg("value").alias("avg_value"))
+    S.await_all([S.start_updates(means, f"{run}/changes", f"{run}/checkpoint", trigger)])
+
+
+def hourly_averages(spark: SparkSession, run: str) -> DataFrame:
+    """The current hourly means that :func:`run_hourly_averages` keeps in ``run``."""
+    return S.latest_updates(spark, f"{run}/changes", ["feed", "hour_start", "city"], "avg_value")
+
+
+def stream_hourly_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean temperature per city and mean AQI per station for each hour of reading time."""
+    run = run_folder(spark, "hourly-averages")
+    run_hourly_averages(lambda topic: log_stream(spark, source_dir, topic=topic), run)
+    return hourly_averages(spark, run)
+
+
 def stream_append_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each parsed weather message emitted once to an append-only output."""
     run = run_folder(spark, "append-sink")

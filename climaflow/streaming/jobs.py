@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from climaflow.functions.dates import utc_hour
+from climaflow.functions.json_fields import DIGITS_TEXT
 from climaflow.operators import messages as M
+from climaflow.operators.filtering import keep_rows
 from climaflow.operators.rollups import running_average
 from climaflow.plans.ingest import ingest_messages
 from climaflow.schemas import FEEDS, Feed
 from climaflow.sources.tables import ReadingStore, replace_table
 
 
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
+
+
 @dataclass(frozen=True)
 class Trigger:
     """How often a query runs: drain what is there and stop, run on a timer, or run back to back."""
@@ -55,6 +61,41 @@ def running_means(stream: DataFrame, feed: Feed) -> DataFrame:
     return running_average(parsed_rows(stream, feed), feed.measure)
 
 
+def hourly_means(stream: DataFrame, feed: Feed) -> DataFrame:
+    """Mean of the feed's measure per UTC hour of reading time and city.
+
+    Weather times are epoch seconds, air times ISO text with an offset;
+    messages without such a time are left out.  No hour is ever closed, so a
+    late message counts at any age.
+    """
+    time = F.col("timestamp")
+    if feed.name == "weather":
+        seconds = F.when(time.rlike(DIGITS_TEXT), time.try_cast("bigint"))
+    else:
+        seconds = F.unix_seconds(F.when(time.rlike(ISO_TIME), time.try_cast("timestamp")))
+    timed = parsed_rows(stream, feed).select(
+        F.lit(feed.name).alias("feed"), utc_hour(seconds).alias("hour_start"), "city", F.col(feed.measure).alias("value"))
+    return keep_rows(timed, F.col("hour_start").isNotNull())
+
+
+def start_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Appends the aggregate's changed rows on every trigger, with the trigger's number ``epoch``.
+
+    A retried trigger appends the same rows again, which changes nothing for
+    :func:`latest_updates`.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(path)
+
+    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer.foreachBatch(write)).start()
+
+
+def latest_updates(spark: SparkSession, path: str, key: list[str], value: str) -> DataFrame:
+    """The current ``value`` for each ``key`` from the changes that :func:`start_updates` wrote."""
+    return spark.read.parquet(path).groupBy(*key).agg(F.max_by(value, "epoch").alias(value))
+
+
 def start_append(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN,
                  fmt: str = "parquet") -> StreamingQuery:
     """Emits each row once to an append-only output (files, or ``console``).

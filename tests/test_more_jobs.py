@@ -160,7 +160,7 @@ def test_weather_arrival_lag(spark):
     import datetime as dt
 
     d = data_dir("odd")
-    lags = collections.defaultdict(list)
+    lags, unreadable = collections.defaultdict(list), collections.Counter()
     for r in feed_records(d, "weather-data").values():
         row = B.validate_weather(r["value"])
         if row is None or row[3] is None:
@@ -196,23 +196,25 @@ def test_air_arrival_lag(spark):
     import json as js
 
     d = data_dir("odd")
-    lags = collections.defaultdict(list)
+    lags, unreadable = collections.defaultdict(list), collections.Counter()
     for r in feed_records(d, "air-quality-data").values():
         row = B.validate_air(r["value"])
         if row is None or row[4] is None:
             continue
+        ts = r["record_ts"].astimezone(dt.timezone.utc)
         tz = js.loads(r["value"]).get("time", {}).get("tz")
         if not (isinstance(tz, str) and len(tz) == 6 and tz[0] in "+-" and tz[3] == ":"):
+            unreadable[ts.date()] += 1
             continue
         offset = (-1 if tz[0] == "-" else 1) * (int(tz[1:3]) * 3600 + int(tz[4:6]) * 60)
-        ts = r["record_ts"].astimezone(dt.timezone.utc)
         lags[ts.date()].append(int(ts.timestamp()) - (row[4] - offset))
     got = {r["date"]: r for r in job("air_arrival_lag")(spark, d).collect()}
-    assert set(got) == set(lags)
-    for day, values in lags.items():
-        g = got[day]
-        assert (g["readings"], g["late"], g["max_lag"]) == (len(values), sum(v > 3600 for v in values), max(values))
-        assert g["median_lag"] in values
+    assert set(got) == set(lags) | set(unreadable)
+    for day, g in got.items():
+        values = lags[day]
+        assert (g["readings"], g["no_offset"]) == (len(values), unreadable[day])
+        assert (g["late"], g["max_lag"]) == (sum(v > 3600 for v in values), max(values, default=None))
+        assert g["median_lag"] in (values or [None])
 
 
 def test_city_spelling_variants(spark):
