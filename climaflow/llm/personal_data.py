@@ -37,7 +37,8 @@ LOOSE = {
     "phone": r"(?<![0-9])[+(]{0,2}[0-9]{1,5}+(?:[ ().\/-]{1,3}[0-9]{2,5}+){2,5}+(?![0-9])",
 }
 # A text without these can't hold the kind.
-TRIGGERS = {"email": r"@|[(\[{]at[)\]}]", "ip": r"[0-9] ?[(\[]?\.", "card": r"[0-9][ ./-]?[0-9]", "phone": r"[0-9][ ().\/-]+[0-9]"}
+TRIGGERS = {"email": r"@|[(\[{]at[)\]}]", "ip": r"[0-9] ?[(\[]?\.", "card": r"[0-9][ ./-]?[0-9]",
+            "phone": r"[0-9][ ().\/-]+[0-9]|\+[0-9]"}
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 HINTS = {
     "email": r"(?i)mail|contact|kontakt|correo|courriel",
