@@ -137,3 +137,12 @@ def test_pipeline_keeps_clean_documents_once(spark):
     assert len(texts) > 0.85 * docs.select("text").distinct().count()
     batches = pipeline.STAGES[-1][1](spark, kept, data_dir("odd"))
     assert batches.select("doc_id").distinct().count() == len(texts)
+
+
+def test_documents_stay_without_language_labels(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(i, text, None) for i, text in enumerate(["the dog", "Hund 1", None, "", "12 !"] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, text, _ in rows if text in ("the dog", "Hund 1")}
