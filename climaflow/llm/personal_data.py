@@ -4,9 +4,11 @@ Strict patterns with checks (number ranges, check digits) give the base spans,
 which always stay.  Looser patterns propose further spans, overlapping ones
 included.  Gradient-boosted trees learn from the base spans what the format and
 surroundings of personal data look like, without the signs that define the
-strict patterns.  A threshold for each kind, calibrated on texts that the trees
-haven't seen, decides which proposals join.  All of it runs as Spark SQL
-expressions and Spark's own trees.
+strict patterns.  Their counterexamples are proposals that can't be of their
+kind; one that merely lacks those signs may be personal data and is none.  A
+threshold for each kind, calibrated on texts that the trees haven't seen,
+decides which proposals join.  All of it runs as Spark SQL expressions and
+Spark's own trees.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ HINTS = {
     "card": r"(?i)card|visa|karte|carte|tarjeta",
     "phone": r"(?i)phone|\btel|call|fax|mobil|teléfono",
 }
+DATE = r"^(?:(?:19|20)[0-9]{2}[ ./-]+[0-9]{1,2}[ ./-]+[0-9]{1,2}|[0-9]{1,2}[ ./-]+[0-9]{1,2}[ ./-]+(?:19|20)[0-9]{2})(?![0-9])"
 AROUND = 30  # characters before a span that count as its surroundings
 SPAN = "struct<kind:int,start:int,end:int>"
 
@@ -85,6 +88,17 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _possible(kind: str, match: Column) -> Column:
+    """False if a loose match can't be of its kind, however it is written."""
+    if kind == "email":
+        return match.rlike(r"\p{L}{2}$")
+    if kind == "ip":
+        return _valid(kind, F.regexp_replace(match, "[^0-9.]", ""))
+    if kind == "phone":
+        return _valid(kind, match) & ~match.rlike(DATE)
+    return _valid(kind, match)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Matches with their places: the gaps between them add up to where each begins."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -156,22 +170,26 @@ def _selected(found: DataFrame, settings: Settings) -> DataFrame | None:
     here = F.struct("start", "end")
     base = F.exists("base", lambda b: _touches(b, here))
     same = F.exists("base", lambda b: (b["kind"] == F.col("kind")) & _touches(b, here))
+    possible = F.coalesce(*[F.when(F.col("kind") == i, _possible(k, F.col("match"))) for i, k in enumerate(KINDS)])
+    # Neither example nor counterexample: possible data in a place where no base span is.
+    label = F.when(same, 1.0).when(base | ~possible, 0.0)
     features = _features()
-    spans = stored(proposed.select("row", "kind", "start", "end", base.alias("known"), same.cast("double").alias("label"),
+    spans = stored(proposed.select("row", "kind", "start", "end", label.alias("label"),
                                    (F.pmod(F.xxhash64("match"), F.lit(5)) == 0).alias("unseen"),
                                    *[c.cast("double").alias(name) for name, c in features.items()]), "proposed-spans")
-    counts = {r["label"]: r["n"] for r in spans.where("not unseen").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2 or spans.where("not known").isEmpty():
+    counts = {r["label"]: r["n"] for r in spans.where("not unseen and label is not null").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(counts) < 2 or spans.where("label is null").isEmpty():
         return None
     share = min(1.0, settings.fit_spans / sum(counts.values()))
     drawn = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(1 << 20)) < int(share * (1 << 20))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(spans)
-    trees = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, seed=1).fit(vectors.where(~F.col("unseen") & drawn))
+    trees = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, seed=1).fit(
+        vectors.where(~F.col("unseen") & F.col("label").isNotNull() & drawn))
     scored = trees.transform(vectors).withColumn("p", vector_to_array("probability")[1])
 
-    # For each kind the lowest score above which unseen proposals are base spans often enough.
+    # For each kind the lowest score above which unseen examples outnumber counterexamples far enough.
     level = F.floor(F.col("p") * settings.bins).cast("int")
-    bins = scored.where("unseen").groupBy("kind", level.alias("level")).agg(
+    bins = scored.where("unseen and label is not null").groupBy("kind", level.alias("level")).agg(
         F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()
     least = []
     for kind in range(len(KINDS)):
@@ -182,7 +200,7 @@ def _selected(found: DataFrame, settings: Settings) -> DataFrame | None:
             if good >= settings.precision * n:
                 limit = r["level"]
         least.append(F.lit(limit))
-    sure = ~F.col("known") & (level >= F.element_at(F.array(*least), F.col("kind") + 1))
+    sure = F.col("label").isNull() & (level >= F.element_at(F.array(*least), F.col("kind") + 1))
     return scored.where(sure).groupBy("row").agg(F.collect_list(F.struct("p", "kind", "start", "end")).alias("added"))
 
 
