@@ -38,8 +38,10 @@ def find_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Pages whose payload a page with a larger id also has.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Returns ``page_id``,
-    ``refers_to`` and ``refers_to_url``: the page with the largest id among
-    those with the same payload.  Payloads of under ``min_bytes`` never refer.
+    ``digest`` (SHA-1 of the payload), ``refers_to`` and ``refers_to_url``: the
+    page with the largest id among those with the same payload.  Rows that
+    repeat an id and its payload give one row.  Payloads of under ``min_bytes``
+    never refer.
     """
     payload = F.coalesce("html", F.lit(""))
     heads = stored(pages.select("page_id", "url", F.sha1(payload).alias("digest"),
@@ -50,7 +52,7 @@ def find_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     originals = stored(originals.select(*same, F.col("_of.page_id").alias("refers_to"),
                                         F.col("_of.url").alias("refers_to_url")), "repeated-payloads")
     return stored(heads.join(originals, same).where(F.col("page_id") != F.col("refers_to"))
-                  .select("page_id", "refers_to", "refers_to_url"), "revisits")
+                  .select("page_id", "digest", "refers_to", "refers_to_url").distinct(), "revisits")
 
 
 def _opening(archive: str) -> str:
@@ -75,7 +77,9 @@ def write_archive(pages: DataFrame, path: str, date: str, min_bytes: int = 0, co
     """
     archive = uuid.uuid4().hex
     revisits = find_revisits(pages, min_bytes)
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).join(revisits, "page_id", "left")
+    payload = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest")).join(
+        revisits, ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload").cast("string"), F.lit(END))

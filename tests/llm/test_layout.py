@@ -33,6 +33,16 @@ def test_archives_round_trip(spark):
         assert got[i]["payload"] == (None if i in refers else page or "")
 
 
+def test_archives_keep_every_row_of_a_repeated_id(spark):
+    """Made-up pages that share ids, with equal and with different payloads."""
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "c")]
+    table = spark.createDataFrame([(i, "u", p) for i, p in rows], "page_id long, url string, html string")
+    path = run_folder(spark, "archive-test")
+    archive = warc.write_archive(table, path, "2025-01-31T12:00:00Z")
+    got = sorted((r["page_id"], r["refers_to"] or "", r["payload"] or "") for r in warc.read_archive(spark, path, archive).collect())
+    assert got == [("1", "", "b"), ("1", "2", ""), ("1", "2", ""), ("2", "", "a"), ("3", "", "c"), ("3", "", "c")]
+
+
 def test_bucket_lengths_have_the_least_padding():
     rng = random.Random(1)
     for _ in range(200):
