@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaflow.llm.tables import stored
@@ -75,11 +75,12 @@ def parse(text: str | None) -> tuple[object, bool]:
 
 
 def _number_copies(messages: DataFrame, kind: str) -> DataFrame:
-    """Calls or results with one row for each conversation and identifier: the earliest."""
+    """Calls or results with their place, ``copy``, among those of the same conversation and identifier."""
     rows = messages.where((F.col("kind") == kind) & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
-    first = F.min(F.struct("turn", "name", "body")).alias("_first")
-    return rows.groupBy("conv_id", "call_id").agg(first, (F.count(F.lit(1)) - 1).alias("repeats")).select(
-        "conv_id", "call_id", "_first.*", "repeats")
+    same = Window.partitionBy("conv_id", "call_id")
+    return rows.select("conv_id", "call_id", "turn", "name", "body",
+                       (F.row_number().over(same.orderBy("turn", "name", "body")) - 1).alias("copy"),
+                       (F.count(F.lit(1)).over(same) - 1).alias("repeats"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -90,7 +91,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     text.  ``schemas`` maps tool names to the JSON schema of their arguments.
 
     Returns ``conv_id``, ``call_id``, ``kind``, ``status``, ``order_turn``,
-    ``order_step``, ``repeats``, ``problems`` and ``json``.  Sorting by
+    ``order_step``, ``copy``, ``repeats``, ``problems`` and ``json``.  Sorting by
     ``conv_id``, ``order_turn``, ``order_step``, ``call_id`` puts every call
     before its result and keeps turns in order otherwise: a result recorded
     before its call moves to the call's turn.  ``status`` is ``linked``, or
@@ -98,14 +99,14 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     the arguments break; tools without schema and text that isn't JSON are
     problems too.
 
-    Of messages that repeat conversation, kind and identifier the earliest
-    counts and ``repeats`` is the number of others; ties go to the smallest
-    name, then body.  A NULL turn comes first.  Messages without conversation
+    Messages may repeat conversation, kind and identifier: ``copy`` numbers them
+    from 0 by turn, name and body, ``repeats`` is the number of others, and each
+    call's partner is the result with the same number.  A NULL turn comes first.  Messages without conversation
     or identifier can't be linked; they stay as rows of their own with
     status ``no_id``.  No messages give no rows.
     """
     narrow = messages.select("conv_id", "turn", "kind", "call_id", "name", "body").where(F.col("kind").isin("call", "result"))
-    keys = ["conv_id", "call_id"]
+    keys = ["conv_id", "call_id", "copy"]
     calls = stored(_number_copies(narrow, "call"), "tool-calls")
     results = stored(_number_copies(narrow, "result"), "tool-results")
 
@@ -124,7 +125,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         *row("call", met("no_result"), F.col("turn"), F.col("name"), F.col("repeats")))
     of_results = results.join(partner(calls), keys, "left").select(
         *row("result", met("no_call"), F.greatest("turn", "_turn"), F.coalesce("_name", "name"), F.col("repeats")))
-    loose = narrow.where(F.col("conv_id").isNull() | F.col("call_id").isNull())
+    loose = narrow.where(F.col("conv_id").isNull() | F.col("call_id").isNull()).withColumn("copy", F.lit(0))
     of_loose = [loose.where(F.col("kind") == kind).select(
         *row(kind, F.lit("no_id"), F.col("turn"), F.col("name"), F.lit(0).cast("long"))) for kind in ("call", "result")]
 

@@ -119,7 +119,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     ]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, kind string, call_id string, name string, body string")
     got = tool_calls.link_tool_calls(messages, SCHEMAS).collect()
-    at = {(r["conv_id"], r["call_id"], r["kind"]): r for r in got}
+    at = {(r["conv_id"], r["call_id"], r["kind"]): r for r in got if r["copy"] == 0}
     call, result = at[1, "c1", "call"], at[1, "c1", "result"]
     assert call["json"] == '{"arguments":{"a":2,"b":"x"},"id":"c1","name":"add","type":"tool_call"}'
     assert call["status"] == result["status"] == "linked" and call["repeats"] == 1 and call["problems"] == []
@@ -130,10 +130,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert at[1, "c4", "call"]["problems"] == ["unknown tool"] and at[1, "c4", "call"]["status"] == "no_result"
     assert at[1, "c9", "result"]["status"] == "no_call"
     assert at[2, None, "call"]["status"] == at[None, "c1", "result"]["status"] == "no_id"
-    assert len(got) == 9
+    assert len(got) == 10
     assert tool_calls.link_tool_calls(messages.limit(0), SCHEMAS).count() == 0
 
 
+def test_tool_calls_that_reuse_an_identifier_keep_their_results(spark):
+    """Made-up calls and results."""
+    rows = [(1, turn, kind, "call_1", "add" if kind == "call" else None, '{"a": %d}' % turn if kind == "call" else f"of {turn - 1}")
+            for turn, kind in enumerate(["call", "result"] * 3 + ["call"])]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, kind string, call_id string, name string, body string")
+    got = tool_calls.link_tool_calls(messages, SCHEMAS).orderBy("order_turn", "order_step").collect()
+    assert [(r["copy"], r["kind"], r["status"]) for r in got] == [
+        (0, "call", "linked"), (0, "result", "linked"), (1, "call", "linked"), (1, "result", "linked"),
+        (2, "call", "linked"), (2, "result", "linked"), (3, "call", "no_result")]
+    parts = [json.loads(r["json"]) for r in got]
+    assert [p["content"] for p in parts if "content" in p] == ["of 0", "of 2", "of 4"]
+    assert [p["arguments"]["a"] for p in parts if "arguments" in p] == [0, 2, 4, 6]
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
