@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaflow.llm import (decontamination, exact_dedup, language, packing, personal_data, sharding, simhash,
-                           token_counts, warc)
+from climaflow.llm import (decontamination, exact_dedup, fill_in_middle, language, packing, personal_data,
+                           repeated_passages, sharding, simhash, token_counts, vector_codes, warc)
 from climaflow.llm.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -92,3 +92,26 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.shard(read_table(spark, source_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, its error, and a digest of the codebooks."""
+    points = vector_codes.whole_vectors(read_table(spark, source_dir, "embeddings"))
+    books = vector_codes.train(points)
+    codes = vector_codes.with_group_error(vector_codes.encode(points, books))
+    return codes.select("vec_id", vector_codes.code_text(F.col("code")).alias("code"), "error", "label_error",
+                        F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the new and the restored text."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, source_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document, those removed because an earlier passage has them, and a digest of the rest."""
+    cleaned = repeated_passages.drop_repeated_passages(read_table(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
