@@ -12,11 +12,15 @@ top-level kind of a whole message is read from its first character.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\r]"
-_END = "end of value"
+_END = uuid.uuid4().hex  # drawn anew in each process, so no message can contain it
+# What comes before the next number outside of strings, and that number.
+_NUMBERS = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # A JSON number token, and numbers carried as text that validation accepts.
 NUMBER_TOKEN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -94,9 +98,18 @@ def string_value(sub: Column, k: Column) -> Column:
     return F.when(k == STRING, F.try_variant_get(sub, "$", "string"))
 
 
-def text_value(sub: Column, k: Column) -> Column:
-    """A JSON string's content or a number's JSON text; NULL otherwise."""
-    return F.when((k == STRING) | is_number(k), F.try_variant_get(sub, "$", "string"))
+def text_value(sub: Column, k: Column, text: Column, path: str) -> Column:
+    """A JSON string's content or a number's JSON text; NULL otherwise.
+
+    A parsed number no longer knows how it was written (``1.50``, ``1e3``,
+    ``-0``).  Only whole numbers other than zero read back as they were; for
+    the rest, ``path`` is read once more from the JSON ``text`` with all its
+    numbers in quotes.
+    """
+    plain = F.try_variant_get(sub, "$", "string")
+    quoted = F.try_parse_json(F.regexp_replace(text, _NUMBERS, '$1"$2"'))
+    return (F.when((k == STRING) | (is_integer_token(k) & (plain != "0")), plain)
+            .when(is_number(k), F.try_variant_get(quoted, path, "string")))
 
 
 def number_value(sub: Column, k: Column) -> Column:

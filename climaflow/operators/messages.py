@@ -85,10 +85,10 @@ def flatten_weather(messages: DataFrame, value: str = "value") -> DataFrame:
 
     out = kinds.select(
         *[c for c in messages.columns if c != value],
-        J.text_value(*sub("city")).alias("city"),
+        J.text_value(*sub("city"), F.col(_TEXT), "$.city").alias("city"),
         J.number_value(*sub("temperature")).alias("temperature"),
         J.number_value(*sub("humidity")).alias("humidity"),
-        J.text_value(*sub("timestamp")).alias("timestamp"),
+        J.text_value(*sub("timestamp"), F.col(_TEXT), "$.timestamp").alias("timestamp"),
     )
     return out
 
@@ -110,9 +110,9 @@ def flatten_air(messages: DataFrame, value: str = "value") -> DataFrame:
     )
     kinds = staged.select("*", *[J.kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in _AIR_FLAT])
     cols = []
-    for n, (_, how) in _AIR_FLAT.items():
+    for n, (path, how) in _AIR_FLAT.items():
         s, k = F.col(f"_f_{n}"), F.col(f"_k_{n}")
-        cols.append((J.text_value(s, k) if how == "text" else J.number_value(s, k)).alias(n))
+        cols.append((J.text_value(s, k, F.col(_TEXT), path) if how == "text" else J.number_value(s, k)).alias(n))
     return kinds.select(*[c for c in messages.columns if c != value], *cols)
 
 
@@ -158,12 +158,12 @@ def decode_air(messages: DataFrame, value: str = "value", name: str = "msg") ->
     msg = F.when(
         obj,
         F.struct(
-            F.when(is_obj("city"), F.struct(J.text_value(*s("name")).alias("name"))).alias("city"),
+            F.when(is_obj("city"), F.struct(J.text_value(*s("name"), F.col(_TEXT), paths["name"]).alias("name"))).alias("city"),
             J.number_value(*s("aqi")).alias("aqi"),
             F.when(is_obj("iaqi"), F.struct(pm["pm25"].alias("pm25"), pm["pm10"].alias("pm10"))).alias("iaqi"),
             F.when(
                 is_obj("time"),
-                F.struct(J.text_value(*s("iso")).alias("iso"), J.whole_number(*s("v")).alias("v")),
+                F.struct(J.text_value(*s("iso"), F.col(_TEXT), paths["iso"]).alias("iso"), J.whole_number(*s("v")).alias("v")),
             ).alias("time"),
         ),
     )

@@ -61,3 +61,28 @@ def nearest_places(places: DataFrame, others: DataFrame, n: int) -> DataFrame:
     met = around.join(dealt, cube).select("name", "other", km.alias("distance_km"))
     rank = F.row_number().over(Window.partitionBy("name").orderBy("distance_km", "other"))
     return met.withColumn("rank", rank).where(F.col("rank") <= n).select("name", "rank", "other", "distance_km")
+
+
+def nearest_distances(places: DataFrame, n: int) -> DataFrame:
+    """For each of ``places`` all others at its ``n`` smallest different distances above 0.
+
+    Returns ``name`` and ``other``.  Places are gathered into points first, as any
+    number may share one; a point's nearest others then bound the distance.
+    Points closer than a metre to each other count as one distance of 0.
+    """
+    points = places.groupBy("lat", "lon").agg(F.min("name").alias("name"))
+    # The point itself, one at each distance, and one farther away, which shows that none is missing.
+    wanted, found = n + 2, None
+    total = points.count()
+    while found is None:
+        near = nearest_places(points, points, wanted)
+        different = Window.partitionBy("name").orderBy("distance_km")
+        ranked = near.where("distance_km > 0").withColumn("_step", F.dense_rank().over(different))
+        if wanted >= total or ranked.where(F.col("_step") > n).select("name").distinct().count() == total:
+            found = ranked.where(F.col("_step") <= n).select("name", "other")
+        wanted *= 4
+    at = points.select(F.col("name").alias("_point"), "lat", "lon")
+    members = places.join(at, ["lat", "lon"]).select("_point", F.col("name").alias("_member"))
+    return found.join(members, F.col("name") == F.col("_point")).select(F.col("_member").alias("name"), "other").join(
+        members.withColumnsRenamed({"_point": "_other", "_member": "_near"}), F.col("other") == F.col("_other")).select(
+        "name", F.col("_near").alias("other"))

@@ -13,16 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaflow.plans.common import table, table_path
-from climaflow.schemas import AIR, WEATHER, WEATHER_TOPIC, Feed
+from climaflow.schemas import AIR, RESPONSE_SCHEMA, WEATHER, WEATHER_TOPIC, Feed
 from climaflow.session import run_folder
 from climaflow.sources.tables import ReadingStore, is_folder
+from climaflow.streaming import audits
 from climaflow.streaming import jobs as S
+from climaflow.streaming.offsets import first_copies, landed_blocks, offset_ranges
+from climaflow.streaming.reports import reported, start_reports
 from climaflow.streaming.source import read_log_stream
 
 LOG_FILE = "topic_log.parquet"
 RESUME_FILES = 1000  # files in one micro-batch of the resumed stream
 
 
+def response_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The landed responses ``name`` in ``source_dir`` as a stream."""
+    path = table_path(source_dir, name)
+    reader = spark.readStream.schema(RESPONSE_SCHEMA)
+    return reader.parquet(path) if is_folder(spark, path) else reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+
+
 def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None,
                topic: str | None = None) -> DataFrame:
     """The landed log in ``source_dir``, or one topic of it, as a stream.
@@ -39,8 +49,7 @@ def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | No
 def topic_stream_scan(spark: SparkSession, source_dir: str, topic: str = WEATHER_TOPIC) -> DataFrame:
     """One topic streamed from its earliest record with the log's fixed columns."""
     run = run_folder(spark, "topic-scan")
-    stream = log_stream(spark, source_dir, topic=topic)
-    rows = stream.select("partition", "offset", "record_ts", "key", "value")
+    rows = first_copies(log_stream(spark, source_dir, topic=topic).select("partition", "offset", "record_ts", "key", "value"))
     S.await_all([S.start_append(rows, f"{run}/rows", f"{run}/checkpoint")])
     return spark.read.parquet(f"{run}/rows")
 
@@ -88,6 +97,49 @@ def stream_checkpoint_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/snapshot")
 
 
+def run_offset_ranges(stream: DataFrame, run: str, trigger: S.Trigger = S.DRAIN) -> None:
+    """Keeps the landed offsets of ``stream`` in ``run``; run again, it goes on from its checkpoint."""
+    S.await_all([S.start_updates(landed_blocks(stream), f"{run}/changes", f"{run}/checkpoint", trigger)])
+
+
+def landed_offset_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken ranges of landed offsets in each partition, and how many copies landed; gaps between them are missing."""
+    run = run_folder(spark, "offset-ranges")
+    run_offset_ranges(log_stream(spark, source_dir), run)
+    return offset_ranges(spark, f"{run}/changes")
+
+
+SILENCE = ["city", "silent_since"]
+RESPONSE = ["feed", "seq"]
+
+
+def run_station_alerts(stream: DataFrame, run: str, max_gap: int = audits.DAY, trigger: S.Trigger = S.DRAIN) -> None:
+    """Reports silent air stations in ``run``; run again, it goes on from its checkpoint."""
+    S.await_all([start_reports(audits.station_contacts(stream, max_gap), ["city", "span"],
+                               lambda contacts: audits.silences(contacts, max_gap), SILENCE, run, trigger)])
+
+
+def silent_station_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stretch in which an air station sent nothing for over a day."""
+    run = run_folder(spark, "silent-stations")
+    run_station_alerts(log_stream(spark, source_dir), run)
+    return reported(spark, run, SILENCE).select("city", "silent_since", "resumed_at")
+
+
+def run_publish_audit(weather: DataFrame, air: DataFrame, log: DataFrame, run: str, trigger: S.Trigger = S.DRAIN) -> None:
+    """Reports responses that never reached their topic in ``run``; run again, it goes on from its checkpoint."""
+    S.await_all([start_reports(audits.response_confirmations(weather, air, log), ["feed", "city", "timestamp"],
+                               audits.unconfirmed, RESPONSE, run, trigger)])
+
+
+def unconfirmed_publishes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted provider responses whose reading didn't reach its topic within an hour of the poll."""
+    run = run_folder(spark, "publish-audit")
+    weather, air = (response_stream(spark, source_dir, f"{feed}_responses") for feed in ("weather", "air"))
+    run_publish_audit(weather, air, log_stream(spark, source_dir), run)
+    return reported(spark, run, RESPONSE).select("feed", "seq", "polled_at", "city", "timestamp")
+
+
 def run_hourly_averages(stream_of: Callable[[str], DataFrame], run: str, trigger: S.Trigger = S.DRAIN) -> None:
     """Keeps hourly means of both feeds in ``run``; run again, it goes on from its checkpoint.
 
@@ -122,25 +174,25 @@ def fan_out(spark: SparkSession, stream_of: Callable[[], DataFrame], run: str, t
             console: bool = False) -> list:
     """Starts, per feed, the parsed-row output, the snapshot output and the aggregate table.
 
-    ``stream_of()`` returns a fresh stream of the log; each query reads it
-    separately and has its own checkpoint.
+    ``stream_of()`` returns a fresh stream of the log without landing copies;
+    each query reads it separately and has its own checkpoint.
     """
     queries = []
     for feed in (WEATHER, AIR):
         base = f"{run}/{feed.name}"
-        rows = S.parsed_rows(stream_of(), feed)
+        rows = S.parsed_rows(stream_of(), feed, copies=False)
         queries.append(S.start_append(rows, f"{base}/rows", f"{base}/checkpoints/rows", trigger))
-        means = S.running_means(stream_of(), feed)
+        means = S.running_means(stream_of(), feed, copies=False)
         queries.append(S.start_snapshot(means, f"{base}/snapshot", f"{base}/checkpoints/snapshot", trigger,
                                         console=console))
-        means = S.running_means(stream_of(), feed)
+        means = S.running_means(stream_of(), feed, copies=False)
         queries.append(S.start_snapshot(means, f"{base}/table", f"{base}/checkpoints/table", trigger))
     return queries
 
 
 def start_clean_log(spark: SparkSession, source_dir: str | None, run: str, trigger: S.Trigger = S.DRAIN,
                     source: Callable[[], DataFrame] | None = None):
-    """Starts the query that writes the log without landing copies; returns it and its folder.
+    """Starts the query that writes both feeds' records without landing copies; returns it and its folder.
 
     Copies are collapsed once here, so the queries reading the clean log
     keep no de-duplication state of their own.  The file sink commits each
@@ -148,8 +200,8 @@ def start_clean_log(spark: SparkSession, source_dir: str | None, run: str, trigg
     committed files.
     """
     path = f"{run}/clean_log"
-    raw = source() if source is not None else log_stream(spark, source_dir)
-    query = S.start_append(raw, path, f"{run}/checkpoints/clean_log", trigger)
+    raw = S.feed_records(source() if source is not None else log_stream(spark, source_dir))
+    query = S.start_append(first_copies(raw), path, f"{run}/checkpoints/clean_log", trigger)
     return query, path
 
 
@@ -171,7 +223,7 @@ def run_fan_out(spark: SparkSession, source_dir: str | None, run: str, trigger:
         return
 
     def stream_of() -> DataFrame:
-        return read_log_stream(spark, path, collapse_copies=False)
+        return read_log_stream(spark, path)
 
     queries = fan_out(spark, stream_of, run, trigger, console)
     S.await_all(([clean] if continuous else []) + queries, stop_on_first_end=continuous)

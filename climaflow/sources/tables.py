@@ -10,12 +10,21 @@ them twice.
 Beside the batches, ``_marks`` keeps one tiny row per batch with the
 largest id it holds, so the next id never needs a scan of the whole store.
 
+Streams leave many small batches.  A merge copies them into a few large files
+under ``_merged`` and then writes one new manifest, which names these files and
+the batches they replace.  Readers go by the newest manifest: until it is there
+they see the batches, from then on the merged files.  Files of replaced batches
+stay where they are for readers that have already begun; no reader opens them
+anew.
+
 Daily tables are replaced as a whole on every refresh.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +36,8 @@ BATCH_COLUMN = "batch"
 _EMPTY_BATCH = "_created"
 _BASE_MARK = "_base"
 _MARKS = "_marks"
+_MERGED, _MANIFESTS = "_merged", "_manifests"
+FILE_BYTES = 128 << 20  # about the size of merged files
 _MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
@@ -52,6 +63,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """Merged folders with their bytes, and the batch folders whose rows they hold."""
+
+    folders: dict[str, int] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
+    version: int = 0
+
+
 @dataclass
 class ReadingStore:
     """An append-only reading table: base snapshots plus an owned append folder."""
@@ -113,8 +133,7 @@ class ReadingStore:
         """
         parts = [conform(spark.read.schema(self.schema).format(self.fmt).load(p), self.schema) for p in self.base]
         if self.appends is not None and _exists(spark, self.appends):
-            with_batch = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
-            appended = spark.read.schema(with_batch).format(self.fmt).load(self.appends)
+            appended = self._with_batch(spark)
             if exclude_batch is not None:
                 appended = appended.where(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
             parts.append(conform(appended, self.schema))
@@ -125,6 +144,80 @@ class ReadingStore:
             out = out.unionByName(p)
         return out
 
+    def manifest(self, spark: SparkSession) -> Manifest:
+        """The newest manifest; an empty one for a store that was never merged."""
+        fs, pattern = _fs_path(spark, f"{self.appends}/{_MANIFESTS}/*.json")
+        found = sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
+        if not found:
+            return Manifest()
+        stream = fs.open(_fs_path(spark, found[-1])[1])
+        try:
+            return Manifest(**json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def open_batches(self, spark: SparkSession, manifest: Manifest) -> list[str]:
+        """Folders of completely written batches that ``manifest`` doesn't replace."""
+        fs, pattern = _fs_path(spark, f"{self.appends}/{BATCH_COLUMN}=*/_SUCCESS")
+        complete = [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
+        return sorted(set(complete) - set(manifest.batches))
+
+    def _load(self, spark: SparkSession, folders: list[str], batches: list[str]) -> DataFrame:
+        """Rows of merged folders and of batch folders, with their batch."""
+        with_batch = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+        reader = spark.read.schema(with_batch).format(self.fmt)
+        rows = reader.load([f"{self.appends}/{_MERGED}/{f}" for f in folders]) if folders else spark.createDataFrame([], with_batch)
+        if batches:
+            appended = reader.option("basePath", self.appends).load([f"{self.appends}/{b}" for b in batches])
+            rows = rows.unionByName(appended) if folders else appended
+        return rows
+
+    def _with_batch(self, spark: SparkSession) -> DataFrame:
+        manifest = self.manifest(spark)
+        return self._load(spark, list(manifest.folders), self.open_batches(spark, manifest))
+
+    def prepare_merge(self, spark: SparkSession, file_bytes: int = FILE_BYTES) -> Manifest | None:
+        """Copies the open batches into few files and returns the manifest that would switch to them.
+
+        Readers don't see the copy before :meth:`switch`; a run that fails
+        leaves it unused.  Earlier merged folders are merged again while they are
+        not larger than what is copied anyway, so a row is copied few times
+        however often the store is merged.  None if there is nothing to merge.
+        """
+        now = self.manifest(spark)
+        batches = self.open_batches(spark, now)
+        if not batches:
+            return None
+        paths = [_fs_path(spark, f"{self.appends}/{b}") for b in batches]
+        size, again = sum(fs.getContentSummary(path).getLength() for fs, path in paths), []
+        for folder, held in sorted(now.folders.items(), key=lambda f: f[1]):
+            if held > size:
+                break
+            size += held
+            again.append(folder)
+        merged = uuid.uuid4().hex
+        files = max(1, -(-size // file_bytes))
+        self._load(spark, again, batches).coalesce(files).write.format(self.fmt).save(f"{self.appends}/{_MERGED}/{merged}")
+        kept = {folder: held for folder, held in now.folders.items() if folder not in again}
+        return Manifest({**kept, merged: size}, now.batches + batches, now.version + 1)
+
+    def switch(self, spark: SparkSession, manifest: Manifest) -> None:
+        """Lets readers see the merged files of ``manifest``, in one step: its file gets its name once it is complete."""
+        name = f"{self.appends}/{_MANIFESTS}/{manifest.version:012d}.json"
+        fs, final = _fs_path(spark, name)
+        _, draft = _fs_path(spark, f"{name}.{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(asdict(manifest)).encode()))
+        stream.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another merge of {self.appends} has finished meanwhile; run this one again")
+
+    def merge(self, spark: SparkSession, file_bytes: int = FILE_BYTES) -> None:
+        """Merges the small files that appends left; run one merge at a time for a store."""
+        manifest = self.prepare_merge(spark, file_bytes)
+        if manifest:
+            self.switch(spark, manifest)
+
     def batch_last_id(self, spark: SparkSession, batch: str) -> int | None:
         """The largest id batch ``batch`` recorded, from its own mark (NULL-free, or None)."""
         path = self._mark_path(batch)
@@ -135,8 +228,7 @@ class ReadingStore:
 
     def appended(self, spark: SparkSession, batches: list[str] | None = None) -> DataFrame:
         """Rows this store's batches added (all, or only ``batches``), typed."""
-        with_batch = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
-        rows = spark.read.schema(with_batch).format(self.fmt).load(self.appends)
+        rows = self._with_batch(spark)
         rows = rows.where(F.col(BATCH_COLUMN) != F.lit(_EMPTY_BATCH))
         if batches is not None:
             rows = rows.where(F.col(BATCH_COLUMN).isin(*batches))
@@ -145,17 +237,20 @@ class ReadingStore:
     def append(self, rows: DataFrame, batch: str) -> str:
         """Writes ``rows`` as batch ``batch``; a retry of the same batch replaces it.
 
+        A batch that has been merged is closed: a retry leaves its rows as they are.
         The batch's largest id is recorded first: if the rows are then lost
         to a failure, later ids skip that range but never repeat an id.
         """
         if self.appends is None:
             raise ValueError("this store has no append folder")
         spark = rows.sparkSession
+        target = f"{self.appends}/{BATCH_COLUMN}={batch}"
+        if f"{BATCH_COLUMN}={batch}" in self.manifest(spark).batches:
+            return target
         typed = conform(rows, self.schema).persist()
         try:
             if _exists(spark, f"{self.appends}/{_MARKS}"):
                 self._write_mark(spark, batch, typed.agg(F.max("id")).first()[0])
-            target = f"{self.appends}/{BATCH_COLUMN}={batch}"
             typed.write.mode("overwrite").format(self.fmt).save(target)
         finally:
             typed.unpersist()

@@ -22,6 +22,7 @@ from climaflow.operators.rollups import running_average
 from climaflow.plans.ingest import ingest_messages
 from climaflow.schemas import FEEDS, Feed
 from climaflow.sources.tables import ReadingStore, replace_table
+from climaflow.streaming.offsets import first_copies
 
 
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
@@ -50,15 +51,26 @@ class Trigger:
 DRAIN = Trigger()
 
 
-def parsed_rows(stream: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's messages decoded leniently, with partition and offset."""
+def feed_records(stream: DataFrame) -> DataFrame:
+    """The records of the feeds' topics without their keys."""
+    topics = [feed.topic for feed in FEEDS.values()]
+    return stream.where(F.col("topic").isin(topics)).select("topic", "partition", "offset", "record_ts", "value")
+
+
+def parsed_rows(stream: DataFrame, feed: Feed, copies: bool = True) -> DataFrame:
+    """A feed's messages decoded leniently, with partition and offset.
+
+    Landing copies are dropped after decoding, when the rows are small.  Pass
+    ``copies=False`` for a source that never repeats a record.
+    """
     msgs = stream.where(F.col("topic") == F.lit(feed.topic)).select("partition", "offset", "value")
-    return M.flatten_weather(msgs) if feed.name == "weather" else M.flatten_air(msgs)
+    rows = M.flatten_weather(msgs) if feed.name == "weather" else M.flatten_air(msgs)
+    return first_copies(rows) if copies else rows
 
 
-def running_means(stream: DataFrame, feed: Feed) -> DataFrame:
-    """All-time mean of the feed's measure per city; repeated polls count again."""
-    return running_average(parsed_rows(stream, feed), feed.measure)
+def running_means(stream: DataFrame, feed: Feed, copies: bool = True) -> DataFrame:
+    """All-time mean of the feed's measure per city; repeated polls count again, landing copies don't."""
+    return running_average(parsed_rows(stream, feed, copies), feed.measure)
 
 
 def hourly_means(stream: DataFrame, feed: Feed) -> DataFrame:
@@ -68,12 +80,14 @@ def hourly_means(stream: DataFrame, feed: Feed) -> DataFrame:
     messages without such a time are left out.  No hour is ever closed, so a
     late message counts at any age.
     """
+    # Spark allows no state of our own before an aggregation that emits changes, so ids are remembered one by one here.
+    rows = parsed_rows(stream, feed, copies=False).dropDuplicates(["partition", "offset"])
     time = F.col("timestamp")
     if feed.name == "weather":
         seconds = F.when(time.rlike(DIGITS_TEXT), time.try_cast("bigint"))
     else:
         seconds = F.unix_seconds(F.when(time.rlike(ISO_TIME), time.try_cast("timestamp")))
-    timed = parsed_rows(stream, feed).select(
+    timed = rows.select(
         F.lit(feed.name).alias("feed"), utc_hour(seconds).alias("hour_start"), "city", F.col(feed.measure).alias("value"))
     return keep_rows(timed, F.col("hour_start").isNotNull())
 
@@ -171,9 +185,12 @@ def await_all(queries: list[StreamingQuery], stop_on_first_end: bool = False,
 
 def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, ReadingStore],
                  quarantine: str | None, checkpoint: str, trigger: Trigger = DRAIN,
-                 key: tuple[str, ...] = ("city", "timestamp")) -> StreamingQuery:
+                 key: tuple[str, ...] = ("city", "timestamp"), copies: bool = True) -> StreamingQuery:
     """Continuously validates both feeds and appends new readings to their stores.
 
+    Records of other topics are left out before landing copies are dropped
+    (``copies=False`` for a source without them).
+
     Each micro-batch runs the batch consumer for each feed, the feeds
     concurrently, with the batch name ``epoch-<id>``.  Stores are append-only and a batch's output
     replaces any earlier attempt of the same batch, so a replay after a
@@ -206,6 +223,8 @@ def start_ingest(spark: SparkSession, stream: DataFrame, stores: dict[str, Readi
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+    records = feed_records(stream)
+    records = first_copies(records) if copies else records
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     return trigger.apply(writer).start()
 

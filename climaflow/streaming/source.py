@@ -1,4 +1,4 @@
-"""The message log as a stream, with landing copies collapsed."""
+"""The message log as a stream."""
 
 from __future__ import annotations
 
@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaflow.schemas import LOG_SCHEMA
-from climaflow.sources.log import RECORD_ID, from_kafka
+from climaflow.sources.log import from_kafka
+
 
 def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
                     files_per_trigger: int | None = None, fmt: str = "parquet",
-                    options: dict | None = None, collapse_copies: bool | None = None,
-                    topic: str | None = None) -> DataFrame:
-    """The log's fixed columns as a stream, one row per (topic, partition, offset).
+                    options: dict | None = None, topic: str | None = None) -> DataFrame:
+    """The log's fixed columns as a stream, or those of one topic.
 
     ``fmt="kafka"`` subscribes to a broker instead (``options`` carry the
-    servers, ``subscribe`` and ``startingOffsets=earliest``).  The Kafka
-    source never repeats a record, so by default only landed files get the
-    copy collapse.  Its state holds the id of every record seen: files may land
-    in any order and long after the broker time of their records, so no id can
-    ever be forgotten without losing or repeating a message.  With ``topic``
-    only that topic's records are shuffled and remembered.
+    servers, ``subscribe`` and ``startingOffsets=earliest``).  Landed files may
+    repeat records; :func:`climaflow.streaming.offsets.first_copies` drops the
+    copies once a query has cut the columns down to those it needs.
     """
-    if collapse_copies is None:
-        collapse_copies = fmt != "kafka"
     if fmt == "kafka":
         stream = from_kafka(spark.readStream.format("kafka").options(**(options or {})).load())
     else:
@@ -33,6 +28,4 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
         stream = reader.load(path)
-    if topic:
-        stream = stream.where(F.col("topic") == F.lit(topic))
-    return stream.dropDuplicates(RECORD_ID) if collapse_copies else stream
+    return stream.where(F.col("topic") == F.lit(topic)) if topic else stream

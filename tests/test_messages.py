@@ -4,7 +4,9 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from climaflow.operators import messages as M
 from tests import bruteforce as B
 from tests.conftest import data_dir
 from tests.jobs import job
@@ -163,3 +165,21 @@ def test_air_responses_need_the_status_ok(spark):
                                  "seq long, requested_city string, polled_at timestamp, status_code int, body string")
     got = {r["seq"]: r["cause"] for r in check_air_responses(rows).collect()}
     assert got == {0: None, 1: "provider_error", 2: "provider_error", 3: "provider_error", 4: "provider_error"}
+
+
+NUMBERS = ["1757000000.0", "1.50", "1e3", "-0", "0", "0.0", "-1.5E-7", "12345678901234567890123456789012345678901234567890", "17"]
+
+
+@pytest.mark.parametrize("number", NUMBERS)
+def test_numbers_keep_their_text(spark, number):
+    """Strings around the number are made up to look like numbers and like its surroundings."""
+    noise = r'"a\"1.0": "-5 \\", "b": [1.0, "2.50\"", {"city": 7.70}]'
+    weather = f'{{{noise}, "city": {number}, "temperature": 1.50, "humidity": "1", "timestamp": {number}, "z": "9"}}'
+    air = f'{{{noise}, "city": {{"name": {number}}}, "aqi": 5.0, "iaqi": {{}}, "time": {{"iso": {number}, "v": 1}}}}'
+    rows = spark.createDataFrame([(bytearray(weather.encode()), bytearray(air.encode()))], "weather binary, air binary")
+    flat = M.flatten_weather(rows.select(F.col("weather").alias("value"))).first()
+    assert (flat["city"], flat["temperature"], flat["humidity"], flat["timestamp"]) == (number, 1.5, None, number)
+    flat = M.flatten_air(rows.select(F.col("air").alias("value"))).first()
+    assert (flat["city"], flat["aqi"], flat["timestamp"]) == (number, 5.0, number)
+    message = M.decode_air(rows.select(F.col("air").alias("value"))).first()["msg"]
+    assert (message["city"]["name"], message["time"]["iso"], message["time"]["v"]) == (number, number, 1)
