@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaflow.llm.tables import shuffle_partitions, stored
+from climaflow.llm.tables import shuffle_partitions, stored, with_row_number
 
 KEY_CHARS = 64
 
@@ -118,15 +118,12 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def drop_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row for each different text.
+    """``docs`` with one row for each different text: that with the smallest or largest id.
 
-    Rows are told apart by id; those that repeat an id are compared by text.
+    Ids may repeat or be NULL, as each row is judged by its own text; a row with a
+    NULL id stays only if no other has its text.  NULL and empty texts are equal.
     """
-    groups = equal_texts(docs, id_column, text_column, keep)
-    ids = groups.groupBy(F.col("doc_id").alias(id_column)).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if("kept").alias("_kept"))
-    ids = stored(ids.where("_rows > 1 or _kept = 0"), "dropped-texts")
-    same = docs[id_column].eqNullSafe(ids[id_column])
-    once = docs.join(ids, same, "left_anti")
-    repeated = docs.join(ids.where("_kept > 0"), same, "left_semi").dropDuplicates([id_column, text_column])
-    return once.unionByName(repeated)
+    rows = with_row_number(docs, "_row", id_column, text_column, nulls_first=keep == "largest")
+    groups = equal_texts(rows, "_row", text_column, keep)
+    dropped = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "dropped-texts")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

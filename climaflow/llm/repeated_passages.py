@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from climaflow.llm.tables import shuffle_partitions, stored
+from climaflow.llm.tables import shuffle_partitions, stored, with_row_number
 
 SEED_WORDS = 5  # words in the sequences that mark a window
 FREQUENT = 1000  # runs from which on a mark is frequent
@@ -104,18 +104,6 @@ def new_windows(text: bytes, index: dict[bytes, tuple[bytes, int]], window: int)
     return new
 
 
-def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc``, ``doc_id`` and ``text``; ``doc`` differs for every row and grows with the id."""
-    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
-    whole = rows.schema["doc_id"].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint")
-    if whole and rows.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        return rows.select(F.col("doc_id").cast("long").alias("doc"), "doc_id", "text")
-    order = [F.col("doc_id").asc_nulls_last(), F.sha2("text", 256), F.rand(0)]
-    placed = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
-    return stored(placed.select(F.monotonically_increasing_id().alias("doc"), "doc_id", "text"), "numbered-documents")
-
-
 def _counted_marks(rows: DataFrame, window: int) -> tuple[DataFrame, np.ndarray]:
     """``doc`` and ``run`` of each run whose mark occurs once, and the frequent marks."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +197,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "
     of their own, in the order of a hash of their texts; a NULL id comes last.
     No rows give no rows; other columns are ignored.
     """
-    rows = _numbered(docs, id_column, text_column)
+    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    rows = with_row_number(docs.select(id_column, text_column), "_row", id_column, text_column).select(
+        F.col("_row").alias("doc"), F.col(id_column).alias("doc_id"), text.alias("text"))
     once, frequent = _counted_marks(rows, window)
 
     def listed(runs: DataFrame, name: str) -> DataFrame:

@@ -24,6 +24,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_number(docs: DataFrame, name: str, id_column: str = "doc_id", text_column: str = "text",
+                    nulls_first: bool = False) -> DataFrame:
+    """``docs`` with ``name``, a whole number that differs for every row and grows with the id.
+
+    That is the id itself if it can be.  If ids repeat, are NULL or aren't whole
+    numbers, the rows are sorted and numbered: by id, NULL last (or first), then by a
+    hash of the text, equal rows in any order.
+    """
+    whole = docs.schema[id_column].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint")
+    if whole and docs.groupBy(id_column).agg(F.count(F.lit(1)).alias("_n")).where(
+            (F.col("_n") > 1) | F.col(id_column).isNull()).isEmpty():
+        return docs.withColumn(name, F.col(id_column).cast("long"))
+    by_id = F.col(id_column).asc_nulls_first() if nulls_first else F.col(id_column).asc_nulls_last()
+    order = [by_id, F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256), F.rand(0)]
+    placed = docs.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
+    return stored(placed.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
