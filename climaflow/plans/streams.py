@@ -197,11 +197,11 @@ def start_clean_log(spark: SparkSession, source_dir: str | None, run: str, trigg
     Copies are collapsed once here, so the queries reading the clean log
     keep no de-duplication state of their own.  The file sink commits each
     micro-batch to its metadata log, and readers of the folder see only
-    committed files.
+    committed files.  A given ``source`` is taken to hold no copies.
     """
     path = f"{run}/clean_log"
     raw = S.feed_records(source() if source is not None else log_stream(spark, source_dir))
-    query = S.start_append(first_copies(raw), path, f"{run}/checkpoints/clean_log", trigger)
+    query = S.start_append(first_copies(raw) if source is None else raw, path, f"{run}/checkpoints/clean_log", trigger)
     return query, path
 
 
@@ -251,11 +251,11 @@ def stream_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, stream: DataFrame, stores: dict[str, ReadingStore], run: str,
-                  trigger: S.Trigger = S.DRAIN) -> None:
-    """Runs the streaming consumer until the trigger lets it stop."""
+                  trigger: S.Trigger = S.DRAIN, copies: bool = True) -> None:
+    """Runs the streaming consumer until the trigger lets it stop; ``copies=False`` for a source without landing copies."""
     for s in stores.values():
         s.ensure(spark)
-    q = S.start_ingest(spark, stream, stores, f"{run}/quarantine", f"{run}/checkpoint", trigger)
+    q = S.start_ingest(spark, stream, stores, f"{run}/quarantine", f"{run}/checkpoint", trigger, copies=copies)
     S.await_all([q])
 
 
