@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaflow.llm.tables import stored
@@ -50,7 +50,6 @@ HINTS = {
 }
 DATE = r"^(?:(?:19|20)[0-9]{2}[ ./-]+[0-9]{1,2}[ ./-]+[0-9]{1,2}|[0-9]{1,2}[ ./-]+[0-9]{1,2}[ ./-]+(?:19|20)[0-9]{2})(?![0-9])"
 AROUND = 30  # characters before a span that count as its surroundings
-SPAN = "struct<kind:int,start:int,end:int>"
 
 
 @dataclass(frozen=True)
@@ -99,46 +98,56 @@ def _possible(kind: str, match: Column) -> Column:
     return _valid(kind, match)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Matches with their places: the gaps between them add up to where each begins."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.filter(F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), match.alias("match"))), lambda x: x["match"].isNotNull())
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+def _matches(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``matches`` instead of ``text``: every strict and loose match and what surrounds it.
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.length(x["match"])
-        return F.struct(end.alias("at"), F.concat(state["all"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), x["match"].alias("match")))).alias("all"))
+    ``gap`` is the number of characters between a match and the one before it.
+    """
+    patterns = [(number, strict, TRIGGERS[kind], (STRICT if strict else LOOSE)[kind])
+                for number, kind in enumerate(KINDS) for strict in (True, False)]
+    text = F.col("text")
+    found = {f"_found{i}": F.when(text.rlike(trigger), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+             for i, (_, _, trigger, pattern) in enumerate(patterns)}
+    gaps = {f"_gaps{i}": F.when(F.size(f"_found{i}") > 0, F.split(text, pattern, -1))
+            for i, (*_, pattern) in enumerate(patterns)}
+
+    def described(i: int, number: int, strict: bool) -> Column:
+        def describe(match: Column, place: Column) -> Column:
+            gap = F.get(f"_gaps{i}", place)
+            return F.struct(
+                F.lit(number).alias("kind"), F.lit(strict).alias("strict"), place.alias("place"),
+                F.length(gap).alias("gap"), match.alias("match"), F.substring(gap, -AROUND, AROUND).alias("before"),
+                F.substring(F.get(f"_gaps{i}", place + 1), 1, 1).alias("next"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("all")), add)["all"]
+        return F.transform(f"_found{i}", describe)
 
+    rows = [F.coalesce(described(i, number, strict), F.array()) for i, (number, strict, *_) in enumerate(patterns)]
+    return docs.withColumns(found).withColumns(gaps).select(
+        *[c for c in docs.columns if c != "text"], F.concat(*rows).alias("matches"))
 
-def _strict_spans(text: Column) -> Column:
-    kinds = []
-    for number, kind in enumerate(KINDS):
-        valid = F.filter(_matches(text, STRICT[kind]), lambda x: _valid(kind, x["match"]))
-        spans = F.transform(valid, lambda x: F.struct(
-            F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-        kinds.append(F.when(text.rlike(TRIGGERS[kind]), spans).otherwise(F.array().cast(f"array<{SPAN}>")))
-    return F.concat(*kinds)
 
+def _spans(found: DataFrame) -> DataFrame:
+    """Base spans (``strict``) and proposals with their places, one row each.
 
-def _loose_spans(text: Column) -> Column:
-    kinds = []
-    for number, kind in enumerate(KINDS):
-        def describe(x: Column) -> Column:
-            begin = F.greatest(x["start"] - AROUND, F.lit(0))
-            return F.struct(
-                F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["match"].alias("match"),
-                F.substring(text, begin + 1, x["start"] - begin).alias("before"),
-                F.substring(text, x["end"] + 1, F.lit(1)).alias("next"))
+    ``near_base`` and ``near_same`` tell whether a proposal touches a base span,
+    and one of its own kind.  All of it takes a few sorts, however many
+    matches a text has.
+    """
+    rows = found.select("row", F.explode("matches").alias("_m")).select("row", "_m.*").repartition("row")
+    size = F.length("match")
+    ends = F.sum(F.col("gap") + size).over(Window.partitionBy("row", "kind", "strict").orderBy("place"))
+    valid = F.coalesce(*[F.when(F.col("kind") == i, _valid(k, F.col("match"))) for i, k in enumerate(KINDS)])
+    placed = rows.withColumn("end", ends.cast("int")).withColumn("start", F.col("end") - size).where(~F.col("strict") | valid)
+
+    # Of the base spans that start before a proposal's end, the one that ends last tells whether any touches it.
+    order = [F.when(F.col("strict"), F.col("start")).otherwise(F.col("end")), F.col("strict")]
 
-        spans = F.transform(_matches(text, LOOSE[kind]), describe)
-        none = F.array().cast(f"array<{SPAN[:-1]},match:string,before:string,next:string>>")
-        kinds.append(F.when(text.rlike(TRIGGERS[kind]), spans).otherwise(none))
-    return F.concat(*kinds)
+    def touches(*group: str) -> Column:
+        before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.coalesce(F.max(F.when(F.col("strict"), F.col("end"))).over(before) > F.col("start"), F.lit(False))
+
+    return placed.select("row", "kind", "strict", "start", "end", "match", "before", "next",
+                         touches("row").alias("near_base"), touches("row", "kind").alias("near_same"))
 
 
 def _features() -> dict[str, Column]:
@@ -160,29 +169,24 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _touches(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
-def _selected(found: DataFrame, settings: Settings) -> DataFrame | None:
-    """``row`` and ``added``: proposals beside the base spans that the trees are sure of; None if there is nothing to learn."""
-    proposed = found.select("row", "base", F.explode("loose").alias("_x")).select("row", "base", "_x.*")
-    here = F.struct("start", "end")
-    base = F.exists("base", lambda b: _touches(b, here))
-    same = F.exists("base", lambda b: (b["kind"] == F.col("kind")) & _touches(b, here))
+def _examples(spans: DataFrame) -> DataFrame:
+    """``spans`` with the trees' features and, where it is known, whether the span is personal data."""
     possible = F.coalesce(*[F.when(F.col("kind") == i, _possible(k, F.col("match"))) for i, k in enumerate(KINDS)])
     # Neither example nor counterexample: possible data in a place where no base span is.
-    label = F.when(same, 1.0).when(base | ~possible, 0.0)
-    features = _features()
-    spans = stored(proposed.select("row", "kind", "start", "end", label.alias("label"),
-                                   (F.pmod(F.xxhash64("match"), F.lit(5)) == 0).alias("unseen"),
-                                   *[c.cast("double").alias(name) for name, c in features.items()]), "proposed-spans")
+    label = F.when(F.col("near_same"), 1.0).when(F.col("near_base") | ~possible, 0.0)
+    return spans.select("row", "kind", "strict", "start", "end", label.alias("label"),
+                        (F.pmod(F.xxhash64("match"), F.lit(5)) == 0).alias("unseen"),
+                        *[c.cast("double").alias(name) for name, c in _features().items()])
+
+
+def _added(spans: DataFrame, settings: Settings) -> DataFrame | None:
+    """Proposals beside the base spans that the trees are sure of; None if there is nothing to learn or to add."""
     counts = {r["label"]: r["n"] for r in spans.where("not unseen and label is not null").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2 or spans.where("label is null").isEmpty():
         return None
     share = min(1.0, settings.fit_spans / sum(counts.values()))
     drawn = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(1 << 20)) < int(share * (1 << 20))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(spans)
+    vectors = VectorAssembler(inputCols=list(_features()), outputCol="features").transform(spans)
     trees = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, seed=1).fit(
         vectors.where(~F.col("unseen") & F.col("label").isNotNull() & drawn))
     scored = trees.transform(vectors).withColumn("p", vector_to_array("probability")[1])
@@ -201,7 +205,13 @@ def _selected(found: DataFrame, settings: Settings) -> DataFrame | None:
                 limit = r["level"]
         least.append(F.lit(limit))
     sure = F.col("label").isNull() & (level >= F.element_at(F.array(*least), F.col("kind") + 1))
-    return scored.where(sure).groupBy("row").agg(F.collect_list(F.struct("p", "kind", "start", "end")).alias("added"))
+    # Sorted by start, a span that begins after all earlier ones have ended opens a new run of touching spans.
+    line = Window.partitionBy("row").orderBy("start", "end", "kind")
+    reached = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    runs = scored.where(sure).withColumn("_opens", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int")).withColumn(
+        "_run", F.sum("_opens").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    best = F.max(F.struct("p", "kind", "start", "end")).alias("_best")
+    return runs.groupBy("row", "_run").agg(best).select("row", "_best.kind", "_best.start", "_best.end")
 
 
 def _joined(spans: Column) -> Column:
@@ -219,31 +229,23 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     ``n_ip``, ``n_card``, ``n_phone``), ``base`` and ``spans``: the base spans, and
     those with what the trees added, as ``kind:start:end``, comma-joined, in the
     order of KINDS and then of their start.  Places count characters from 0; the
-    end is exclusive.  An added span never touches a base span; of added ones that
-    touch each other the most probable stays.
+    end is exclusive.  An added span never touches a base span; of a run of added
+    ones that touch each other the most probable stays.
 
     NULL and empty texts have no spans.  Ids may be NULL or repeat: every row
     gives one row.  Without examples of both outcomes only base spans are returned.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), text.alias("text"))
-    found = stored(read.select("row", "doc_id", _strict_spans(F.col("text")).alias("base"),
-                               _loose_spans(F.col("text")).alias("loose")), "span-proposals")
-    added = _selected(found, settings)
-    none = F.array().cast(f"array<struct<p:double,{SPAN[7:]}>")
-    if added is None:
-        whole = found.withColumn("added", none)
-    else:
-        whole = found.join(added, "row", "left").withColumn("added", F.coalesce("added", none))
-
-    def stays(x: Column) -> Column:
-        def better(y: Column) -> Column:
-            return _touches(x, y) & (y > x)
-        return ~F.exists("added", better)
-
-    plain = F.transform(F.filter("added", stays), lambda x: F.struct(
-        x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    counts = [F.size(F.filter("base", lambda x: x["kind"] == i)).cast("long").alias(f"n_{kind}")
+    found = stored(_matches(read), "personal-data-matches")
+    spans = stored(_examples(_spans(found)), "personal-data-spans")
+    added = _added(spans.where(~F.col("strict")), settings)
+    kept = spans.where("strict").select("row", "kind", "start", "end", "strict")
+    if added is not None:
+        kept = kept.unionByName(added.withColumn("strict", F.lit(False)))
+    lists = kept.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "strict"))).alias("all"))
+    whole = found.select("row", "doc_id").join(lists, "row", "left").withColumn("all", F.coalesce("all", F.array()))
+    base = F.filter("all", lambda x: x["strict"])
+    counts = [F.size(F.filter(base, lambda x: x["kind"] == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(KINDS)]
-    return whole.select("doc_id", *counts, _joined(F.col("base")).alias("base"),
-                        _joined(F.array_sort(F.concat("base", plain))).alias("spans"))
+    return whole.select("doc_id", *counts, _joined(base).alias("base"), _joined(F.col("all")).alias("spans"))
