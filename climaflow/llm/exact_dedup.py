@@ -97,16 +97,25 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         _runs, f"doc_id {id_type}, keep_id {id_type}, group_size long, kept boolean, text_sha256 string, "
                "part int, place int, edge_text string"), "equal-texts")
 
-    # At most two rows for each partition: runs that touch its borders, chained where their texts are equal.
-    line = Window.orderBy("part", "place")
-    edges = found.where(F.col("edge_text").isNotNull()).select("part", "place", "keep_id", "group_size", "edge_text")
-    edges = edges.withColumn("_more", F.coalesce(F.col("edge_text") == F.lag("edge_text").over(line), F.lit(False)))
+    # At most two runs for each partition touch its borders.  Digests tell which of them may go on
+    # in the next partition; only the texts of those are fetched and compared.
+    at = ["part", "place"]
+    line = Window.orderBy(*at)
+    border = found.where(F.col("kept") & F.col("place").isNotNull())
+    edges = border.select(*at, "keep_id", "group_size", "text_sha256",
+                          F.lag(F.struct(*at, "text_sha256")).over(line).alias("_last"))
+    texts = border.select(*at, "edge_text")
+    alike = edges.where(F.col("_last.text_sha256") == F.col("text_sha256")).select(
+        *at, F.col("_last.part").alias("_part"), F.col("_last.place").alias("_place"))
+    same = alike.join(texts, at).join(texts.toDF("_part", "_place", "_text"), ["_part", "_place"]).where(
+        F.col("edge_text") == F.col("_text")).select(*at, F.lit(True).alias("_more"))
+    edges = edges.join(same, at, "left").withColumn("_more", F.coalesce("_more", F.lit(False)))
     edges = edges.withColumn("_chain", F.sum(F.when(F.col("_more"), 0).otherwise(1)).over(line))
     chain = Window.partitionBy("_chain")
     edges = edges.select(
         "part", "place", "_more", F.sum("group_size").over(chain).alias("_size"),
         F.first("keep_id").over(chain.orderBy("part", "place")).alias("_keep"))
-    whole = found.join(F.broadcast(edges), ["part", "place"], "left")
+    whole = found.join(F.broadcast(edges), at, "left")
     at_edge = F.col("_size").isNotNull()
     return whole.select(
         "doc_id",
