@@ -191,18 +191,19 @@ def _added(spans: DataFrame, settings: Settings) -> DataFrame | None:
         vectors.where(~F.col("unseen") & F.col("label").isNotNull() & drawn))
     scored = trees.transform(vectors).withColumn("p", vector_to_array("probability")[1])
 
-    # For each kind the lowest score above which unseen examples outnumber counterexamples far enough.
+    # For each kind the lowest score, from even odds up, above which unseen examples outnumber counterexamples far enough.
     level = F.floor(F.col("p") * settings.bins).cast("int")
-    bins = scored.where("unseen and label is not null").groupBy("kind", level.alias("level")).agg(
-        F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()
+    bins = {(r["kind"], r["level"]): r for r in scored.where("unseen and label is not null").groupBy(
+        "kind", level.alias("level")).agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()}
     least = []
     for kind in range(len(KINDS)):
         good = n = 0
         limit = settings.bins + 1
-        for r in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["level"]):
-            good, n = good + r["good"], n + r["n"]
-            if good >= settings.precision * n:
-                limit = r["level"]
+        for at in range(settings.bins, settings.bins // 2 - 1, -1):
+            if (kind, at) in bins:
+                good, n = good + bins[kind, at]["good"], n + bins[kind, at]["n"]
+            if n and good >= settings.precision * n:
+                limit = at
         least.append(F.lit(limit))
     sure = F.col("label").isNull() & (level >= F.element_at(F.array(*least), F.col("kind") + 1))
     # Sorted by start, a span that begins after all earlier ones have ended opens a new run of touching spans.
