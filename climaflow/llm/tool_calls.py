@@ -111,7 +111,9 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     results = stored(_number_copies(narrow, "result"), "tool-results")
 
     def partner(rows: DataFrame) -> DataFrame:
-        return rows.select(*keys, F.col("turn").alias("_turn"), F.col("name").alias("_name"), F.lit(True).alias("_met"))
+        """Narrow rows with unique keys, so that each task's hash table stays small."""
+        return rows.select(*keys, F.col("turn").alias("_turn"), F.col("name").alias("_name"),
+                           F.lit(True).alias("_met")).hint("shuffle_hash")
 
     def row(kind: str, status: Column, turn: Column, name: Column, repeats: Column) -> list[Column]:
         step = 0 if kind == "call" else 1
