@@ -33,12 +33,14 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
 
 
-def nearest_places(places: DataFrame, others: DataFrame, n: int) -> DataFrame:
+def nearest_places(places: DataFrame, others: DataFrame, n: int, within: list[str] | tuple = ()) -> DataFrame:
     """For each of ``places`` the ``n`` nearest of ``others``, fewer if fewer exist.
 
     Both have ``name`` (unique), ``lat`` and ``lon``.  Returns ``name``,
     ``rank`` from 1, ``other`` and ``distance_km``, rounded to metres; equal
-    distances are ordered by the other's name.
+    distances are ordered by the other's name.  With the columns ``within``,
+    such as a date, only rows that agree in them are compared; names are
+    unique for each of their values, and the result has them too.
 
     The smallest cube around a place with ``n`` others in it bounds the
     distance of the n-th nearest by its diagonal.  Cubes of twice the width are
@@ -47,20 +49,20 @@ def nearest_places(places: DataFrame, others: DataFrame, n: int) -> DataFrame:
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("_level")
     cube = ["_level", "_0", "_1", "_2"]
-    dealt = others.select("name", "lat", "lon", levels).select(
-        "_level", *_cube(F.col("_level")), F.col("name").alias("other"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-    filled = dealt.groupBy(*cube).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n).drop("_n")
-    fitting = places.select("name", "lat", "lon", levels).select("name", "lat", "lon", "_level", *_cube(F.col("_level"))).join(
-        filled, cube, "left_semi").groupBy("name").agg(F.max("_level").alias("_fit"))
-    searched = places.join(fitting, "name", "left").withColumn(
+    dealt = others.select(*within, "name", "lat", "lon", levels).select(
+        *within, "_level", *_cube(F.col("_level")), F.col("name").alias("other"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    filled = dealt.groupBy(*within, *cube).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n).drop("_n")
+    asked = places.select(*within, "name", "lat", "lon", levels).select(*within, "name", "_level", *_cube(F.col("_level")))
+    fitting = asked.join(filled, [*within, *cube], "left_semi").groupBy(*within, "name").agg(F.max("_level").alias("_fit"))
+    searched = places.join(fitting, [*within, "name"], "left").withColumn(
         "_level", F.greatest(F.lit(0), F.coalesce("_fit", F.lit(0)) - 1))
-    around = searched.select("name", "lat", "lon", "_level", *_cube(F.col("_level")))
+    around = searched.select(*within, "name", "lat", "lon", "_level", *_cube(F.col("_level")))
     for axis in cube[1:]:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     km = F.round(distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")), 3)
-    met = around.join(dealt, cube).select("name", "other", km.alias("distance_km"))
-    rank = F.row_number().over(Window.partitionBy("name").orderBy("distance_km", "other"))
-    return met.withColumn("rank", rank).where(F.col("rank") <= n).select("name", "rank", "other", "distance_km")
+    met = around.join(dealt, [*within, *cube]).select(*within, "name", "other", km.alias("distance_km"))
+    rank = F.row_number().over(Window.partitionBy(*within, "name").orderBy("distance_km", "other"))
+    return met.withColumn("rank", rank).where(F.col("rank") <= n).select(*within, "name", "rank", "other", "distance_km")
 
 
 def nearest_distances(places: DataFrame, n: int) -> DataFrame:

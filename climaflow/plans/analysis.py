@@ -10,8 +10,10 @@ from climaflow.functions.dates import offset_seconds, utc_date
 from climaflow.operators import messages as M
 from climaflow.operators import responses as R
 from climaflow.operators.filtering import keep_rows
+from climaflow.operators.forecasts import nearby_estimates, next_day_forecasts
 from climaflow.operators.lookups import with_station
 from climaflow.operators.nearest import nearest_places
+from climaflow.operators.rollups import daily_average
 from climaflow.operators.timeline import episodes_above, with_latest_before
 from climaflow.plans.common import table
 from climaflow.schemas import AIR_TOPIC, WEATHER_TOPIC
@@ -119,15 +121,37 @@ def _located(accepted: DataFrame, name: Column) -> DataFrame:
     return keep_rows(read, valid).groupBy("name").agg(F.max_by(F.struct("lat", "lon"), "seq").alias("_at")).select("name", "_at.*")
 
 
-def nearest_air_stations(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
-    """Every weather city's ``n`` nearest air stations, and whether the alias table maps the city to them."""
+def _cities_and_stations(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Weather cities and air stations with the coordinates that their providers sent."""
     weather = R.check_weather_responses(table(spark, source_dir, "weather_responses"), {"lat": "$.coord.lat", "lon": "$.coord.lon"})
     air = R.check_air_responses(table(spark, source_dir, "air_responses"), {
         "name": "$.data.city.name", "lat": "$.data.city.geo[0]", "lon": "$.data.city.geo[1]"})
     met = F.col("cause").isNull()
     cities = _located(keep_rows(weather, met, ["seq", "city", "lat", "lon"]), F.col("city"))
     stations = _located(keep_rows(air, met, ["seq", "name", "lat", "lon"]), J.string_value(F.col("name"), J.kind(F.col("name"))))
+    return cities, stations
+
+
+def nearest_air_stations(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """Every weather city's ``n`` nearest air stations, and whether the alias table maps the city to them."""
+    cities, stations = _cities_and_stations(spark, source_dir)
     near = nearest_places(cities, stations, n).withColumnsRenamed({"name": "city", "other": "station"})
     aliases = table(spark, source_dir, "city_aliases").withColumn("mapped", F.lit(True))
     return near.join(aliases, ["city", "station"], "left").select(
         "city", "rank", "station", "distance_km", F.coalesce("mapped", F.lit(False)).alias("mapped"))
+
+
+def city_air_estimates(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """Every weather city's AQI on each date, estimated from the ``n`` nearest stations that measured on it."""
+    cities, stations = map(materialize, _cities_and_stations(spark, source_dir))
+    daily = daily_average(table(spark, source_dir, "air_readings"), "aqi", name="value")
+    return nearby_estimates(cities, stations, daily, n).select(
+        "date", F.col("name").alias("city"), F.col("estimate").alias("estimated_aqi"), "nearest_km")
+
+
+def next_day_aqi(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """Every station's mean AQI of the day to come, and what would have been forecast for the last ``days`` days."""
+    daily = daily_average(table(spark, source_dir, "air_readings"), "aqi", name="value").where(
+        "date IS NOT NULL AND city IS NOT NULL AND value IS NOT NULL")
+    return next_day_forecasts(daily, days).select(
+        "date", "city", F.col("predicted").alias("predicted_aqi"), F.col("actual").alias("actual_aqi"))

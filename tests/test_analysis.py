@@ -157,8 +157,8 @@ def test_nearest_places(spark, others):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_nearest_air_stations(spark, scale):
+def located(scale):
+    """Coordinates of weather cities and of air stations."""
     def valid(lat, lon):
         return B.kind(lat) == B.kind(lon) == "number" and abs(lat) <= 90 and abs(lon) <= 180
 
@@ -175,6 +175,12 @@ def test_nearest_air_stations(spark, scale):
             name, geo = B.get(data, "city.name"), B.get(data, "city.geo")
             if isinstance(name, str) and isinstance(geo, list) and len(geo) >= 2 and valid(*geo[:2]):
                 stations[name] = geo[:2]
+    return cities, stations
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_nearest_air_stations(spark, scale):
+    cities, stations = located(scale)
     aliases = {(r["city"], r["station"]) for r in rows_of(scale, "city_aliases")}
     want = []
     for city, at in cities.items():
