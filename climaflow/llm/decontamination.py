@@ -1,8 +1,8 @@
 """Finds benchmark passages in documents, reworded ones included, by latent semantic retrieval.
 
-Passages are compared in a latent space: the strongest directions of TF-IDF
-weighted passages, found by a distributed randomised singular value
-decomposition.  A leak is a stretch of a document that comes close to a
+Passages are compared in a latent space: the strongest directions of the TF-IDF
+weighted texts of all documents and the benchmark, found by a distributed
+randomised singular value decomposition.  A leak is a stretch of a document that comes close to a
 benchmark passage there and whose longest common subsequence with it holds most
 of the passage, wherever the other words were changed or left out.  If the
 benchmark has answers, the document must hold the answer, too.  Counts of shared
@@ -11,14 +11,13 @@ words, which no match can fall short of, choose the stretches to compare.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +29,12 @@ GRID = 4  # words between the stretches that are compared
 MARGIN = 12  # words before and after a stretch in which parts of the passage may lie
 TOGETHER = 64  # passages compared at a time
 FEWEST = 5  # words in the shortest benchmark text that is searched for
-COUNTED_WORDS = 1 << 20
+TERMS = 1 << 13  # words share them by a hash, so any number of words has a place in bounded memory
 LEAST_WEIGHT = 0.01  # of a word that every document holds
 CHUNK_WORDS = 1 << 16
 RANK, SPARE, ROUNDS = 64, 8, 3
-FIT_TASKS = 4
-_DRAWS = 1 << 30
+ROWS = 128  # texts multiplied at a time
+SLICE = 1 << 16  # numbers added up together
 # Bytes that end a word: all of ASCII but letters and digits.
 SIGNS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -64,51 +63,58 @@ def passages_of(item: int, text: str | None, answer: str | None = None) -> list[
     return [Passage(item, tuple(words[i:j]), tuple(words_of(answer)) if j == len(words) else ()) for i, j in zip(cuts, cuts[1:])]
 
 
-def drawn_passages(docs: DataFrame, fit_rows: int) -> DataFrame:
-    """``words`` of one passage from each of about ``fit_rows`` documents, chosen by a hash of their text."""
-    limit = int(_DRAWS * min(1.0, fit_rows / max(1, docs.count())))
+def terms_of(words: list[bytes] | tuple[bytes, ...]) -> np.ndarray:
+    """The term of each word."""
+    return (pd.util.hash_array(np.array(words, object), categorize=False) % TERMS).astype(np.int32)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def counted_terms(texts: DataFrame) -> DataFrame:
+    """How often each whole text has each term, for up to ROWS ``texts`` in a row.
+
+    ``cells`` are the places above 0 in a table with a line for each text and a column
+    for each term, ``n`` their values, both as 32-bit integers.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [words_of(text.as_py()) for text in batch.column(0)]
-            starts = [zlib.crc32(b" ".join(row)) % max(1, len(row) - LONGEST) for row in rows]
-            cuts = [row[i:i + LONGEST] for row, i in zip(rows, starts)]
-            yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.list_(pa.binary()))], names=["words"])
+            for start in range(0, batch.num_rows, ROWS):
+                found = [np.unique(terms_of(words_of(text.as_py())), return_counts=True) for text in batch.column(0).slice(start, ROWS)]
+                cells = np.concatenate([line * TERMS + terms for line, (terms, _) in enumerate(found)]).astype(np.int32)
+                n = np.concatenate([n for _, n in found]).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({"texts": pa.array([len(found)], pa.int32()), "cells": [cells.tobytes()], "n": [n.tobytes()]})
 
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < limit).select("text").mapInArrow(cut, "words array<binary>")
-    return stored(drawn.where(F.size("words") > 0).repartition(FIT_TASKS), "drawn-passages")
+    return stored(texts.select("text").mapInArrow(count, "texts int, cells binary, n binary"), "counted-terms")
 
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, the number of documents that hold it; the NULL word counts all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes | None] = Counter()
+def _summed(rows: DataFrame, total_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum of the arrays that ``total_of`` makes of each task's rows, added up in slices."""
+    dealt = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)  # no more arrays than tasks run at once
 
-        def told() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                              names=["word", "n"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = total_of(batches).astype(np.float64)
+        cuts = range(0, len(total), SLICE)
+        yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.int32()), pa.array([total[i:i + SLICE].tobytes() for i in cuts])], names=["first", "sums"])
 
-        for batch in batches:
-            found[None] += batch.num_rows
-            for text in batch.column(0):
-                found.update(set(words_of(text.as_py())))
-                if len(found) > COUNTED_WORDS:
-                    yield told()
-                    found.clear()
-        yield told()
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py()) for part in parts["sums"])
+        return pa.table({"first": parts["first"][:1], "sums": [total.tobytes()]})
 
-    sums = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(sums, "document-frequencies")
+    kind = "first int, sums binary"
+    slices = dealt.mapInArrow(cut, kind).groupBy("first").applyInArrow(add, kind).collect()
+    return np.concatenate([np.frombuffer(part["sums"]) for part in sorted(slices)])
 
 
-def inverse_frequencies(counts: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
-    """For each term the log of the inverse share of all documents that hold it, and a little more: none weighs nothing."""
-    asked = counts.sparkSession.createDataFrame(pa.table({"word": pa.array(list(terms), pa.binary()), "term": pa.array(list(terms.values()), pa.int32())}))
-    found = counts.join(F.broadcast(asked), "word").select("term", "n").toArrow()  # the terms are bounded, the counts aren't
-    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
-    counted = np.zeros(len(terms))
-    counted[found["term"].to_numpy()] = found["n"].to_numpy()
-    return (np.log((total + 1) / (counted + 1)) + LEAST_WEIGHT).astype(np.float32)
+def inverse_frequencies(rows: DataFrame) -> np.ndarray:
+    """For each term the log of the inverse share of all texts that hold it, and a little more: none weighs nothing."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(TERMS + 1)  # the last counts the texts
+        for batch in batches:
+            for texts, cells in zip(batch["texts"], batch["cells"]):
+                total[:-1] += np.bincount(np.frombuffer(cells.as_py(), np.int32) % TERMS, minlength=TERMS)
+                total[-1] += texts.as_py()
+        return total
+
+    *counted, texts = _summed(rows, count)
+    return (np.log((texts + 1) / (np.array(counted) + 1)) + LEAST_WEIGHT).astype(np.float32)
 
 
 def _orthogonal(product: np.ndarray, rows: int = 2048) -> tuple[np.ndarray, np.ndarray]:
@@ -119,32 +125,32 @@ def _orthogonal(product: np.ndarray, rows: int = 2048) -> tuple[np.ndarray, np.n
     return np.vstack([q @ turn for (q, _), turn in zip(parts, np.split(joint, cuts))]), triangle
 
 
-def latent_terms(rows: DataFrame, terms: dict[bytes, int], idf: np.ndarray) -> np.ndarray:
-    """Each term's weighted place in the latent space of the passages ``rows``.
+def latent_terms(rows: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """Each term's weighted place in the latent space of all texts, whose ``counted_terms`` are ``rows``.
 
     Each round multiplies the TF-IDF rows, spread over tasks, with the current
     directions and back; the products are summed and made orthogonal.
     """
     context = rows.sparkSession.sparkContext
 
-    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, idf, directions = sent.value
-        total = np.zeros_like(directions)
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        idf, directions = sent.value
+        total, weights = np.zeros_like(directions), np.zeros((ROWS, TERMS), np.float32)
         for batch in batches:
-            for row in batch.column(0):
-                term, n = np.unique([terms[word] for word in row.as_py()], return_counts=True)
-                weight = n * idf[term]
-                weight /= max(1e-9, float(np.linalg.norm(weight)))
-                total[term] += np.outer(weight, weight @ directions[term])
-        met = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array([met.tobytes()]), pa.array([total[met].tobytes()])], names=["met", "sums"])
-
-    directions = np.random.default_rng(0).standard_normal((len(terms), RANK + SPARE)).astype(np.float32)
+            for cells, n in zip(batch["cells"], batch["n"]):
+                cells = np.frombuffer(cells.as_py(), np.int32)
+                lines, terms = np.divmod(cells, TERMS)
+                weight = np.frombuffer(n.as_py(), np.int32) * idf[terms]
+                lengths = np.sqrt(np.bincount(lines, weight * weight, ROWS))
+                weights.reshape(-1)[cells] = weight / lengths[lines]
+                total += weights.T @ (weights @ directions)
+                weights.reshape(-1)[cells] = 0
+        return total.reshape(-1)
+
+    directions = np.random.default_rng(0).standard_normal((TERMS, RANK + SPARE)).astype(np.float32)
     for _ in range(ROUNDS):
-        sent = context.broadcast((terms, idf, directions))
-        product = np.zeros_like(directions)
-        for part in rows.mapInArrow(round_trip, "met binary, sums binary").toLocalIterator():  # holds one task's sums at a time
-            product[np.frombuffer(part["met"], np.int64)] += np.frombuffer(part["sums"], np.float32).reshape(-1, product.shape[1])
+        sent = context.broadcast((idf, directions))
+        product = _summed(rows, round_trip).reshape(directions.shape).astype(np.float32)
         sent.destroy()
         directions, triangle = _orthogonal(product)
     left = np.linalg.svd(triangle)[0][:, :RANK]  # the strongest directions within the last product
@@ -169,7 +175,7 @@ def _unit(places: np.ndarray) -> np.ndarray:
     return places / np.maximum(np.sqrt(np.einsum("ij,ij->i", places, places)), 1e-6)[:, None]
 
 
-def _search(docs: DataFrame, passages: list[Passage], terms: dict[bytes, int], idf: np.ndarray, latent: np.ndarray,
+def _search(docs: DataFrame, passages: list[Passage], idf: np.ndarray, latent: np.ndarray,
             min_cosine: float, min_common: float, min_answer: float) -> DataFrame:
     order = {word: i for i, word in enumerate(sorted({w for p in passages for w in p.words}))}
     by_length: dict[int, list[Passage]] = {}
@@ -181,14 +187,15 @@ def _search(docs: DataFrame, passages: list[Passage], terms: dict[bytes, int], i
             held = np.zeros((len(order) + 1, -(-len(found) // 8) * 8), np.uint8)
             for column, p in enumerate(found):
                 held[[order[w] for w in p.words], column] = 1
-            places = np.stack([latent[[terms[w] for w in p.words]].sum(axis=0) for p in found])
+            terms = [terms_of(p.words) for p in found]
+            places = np.stack([latent[t].sum(axis=0) for t in terms])
             # With more than the allowed share of words missing there is no match, so one of these must occur.
-            rarest = [sorted(p.words, key=lambda w: -idf[terms[w]])[:int(len(p.words) * (1 - min_common) + 1e-9) + 1] for p in found]
+            rarest = [[p.words[i] for i in np.argsort(-idf[t], kind="stable")[:int(len(t) * (1 - min_common) + 1e-9) + 1]]
+                      for p, t in zip(found, terms)]
             asked.append((length, found, rarest, _unit(places), held.view(np.uint64)))
-    none = np.zeros((1, latent.shape[1]), np.float32)  # the place of all other words
-    sent = docs.sparkSession.sparkContext.broadcast((terms, order, np.vstack([latent, none]), asked))
+    sent = docs.sparkSession.sparkContext.broadcast((order, latent, asked))
 
-    def compare(texts: list[list[bytes]], terms: dict, order: dict, latent: np.ndarray, asked: list) -> Iterator[tuple]:
+    def compare(texts: list[list[bytes]], order: dict, latent: np.ndarray, asked: list) -> Iterator[tuple]:
         """(text, item, cosine, share of the passage, share of its answer, first word) of each passage found."""
         sizes = np.array([-(-len(words) // GRID) * GRID for words in texts])
         begin = np.cumsum(sizes) - sizes + GRID + MARGIN  # the first stretch starts here
@@ -224,9 +231,7 @@ def _search(docs: DataFrame, passages: list[Passage], terms: dict[bytes, int], i
                 common = common_subsequence(passage.words, words)
                 if common < need:
                     continue
-                # The unknown words around them have no place.
-                known_words = [-1, *(terms.get(word, -1) for word in words), *[-1] * len(passage.words)]
-                reached = np.cumsum(latent[known_words], axis=0)
+                reached = np.cumsum(np.pad(latent[terms_of(words)], ((1, len(passage.words)), (0, 0))), axis=0)
                 cosine = float((_unit(reached[len(passage.words):] - reached[:-len(passage.words)]) @ places[column]).max())
                 if cosine < min_cosine:
                     continue
@@ -263,7 +268,7 @@ def _search(docs: DataFrame, passages: list[Passage], terms: dict[bytes, int], i
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.5, min_common: float = 0.7,
-               min_answer: float = 0.5, fit_rows: int = 1000, block: int = 1000) -> DataFrame:
+               min_answer: float = 0.5, block: int = 1000) -> DataFrame:
     """Documents that hold a benchmark text or a close rewording of one.
 
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` (of any type),
@@ -274,28 +279,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.5, m
     ``first_word``, where the compared words begin.  A benchmark text of over 64
     words counts as found if one of its passages is.
 
-    The benchmark is searched for in blocks of ``block`` texts, each over all
-    documents.  NULL texts and texts of fewer than FEWEST words match nothing, as
+    The latent space comes from all documents and benchmark texts.  The benchmark is
+    searched for in blocks of ``block`` texts, each over all documents.  NULL texts and texts of fewer than FEWEST words match nothing, as
     any document might hold those; repeated rows count once; without documents or
     benchmark there are no rows.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).distinct().toLocalIterator()
-    found, drawn, counts = [], None, None
+    found, space = [], None
     while rows := list(islice(items, block)):
         passages = [p for i, r in enumerate(rows) for p in passages_of(i, r["text"], r["answer"])]
         if passages:
-            if drawn is None:
-                drawn, counts = drawn_passages(docs, fit_rows), document_frequencies(docs)
-            asked = docs.sparkSession.createDataFrame([([bytearray(w) for w in p.words],) for p in passages], "words array<binary>")
-            fitted = stored(drawn.unionByName(asked).repartition(FIT_TASKS), "fitted-passages")
-            vocabulary = fitted.select(F.explode("words").alias("word")).distinct().toArrow()  # bounded by the rows fitted
-            terms = {word: i for i, word in enumerate(sorted(vocabulary["word"].to_pylist()))}
-            idf = inverse_frequencies(counts, terms)
-            latent = latent_terms(fitted, terms, idf)
+            if space is None:
+                fitted = counted_terms(docs.select("text").unionByName(benchmark.select("text")))
+                idf = inverse_frequencies(fitted)
+                space = idf, latent_terms(fitted, idf)
             names = docs.sparkSession.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)], f"_item int, item_id {item_type}")
-            hits = _search(docs, passages, terms, idf, latent, min_cosine, min_common, min_answer)
+            hits = _search(docs, passages, *space, min_cosine, min_common, min_answer)
             found.append(hits.join(F.broadcast(names), "_item").drop("_item"))  # one row for each text of the block
     if not found:
         id_type = docs.schema["doc_id"].dataType.simpleString()
