@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NAMES = 500  # whose pieces one task holds on average
+
 
 def plain_form(names: Column) -> Column:
     """Names in composed Unicode form and lower case, without white space around them."""
@@ -45,13 +47,15 @@ def similar_names(names: DataFrame, others: DataFrame, share: int = 5) -> DataFr
                        piece(F.col("text"), F.col("length"), F.col("allowed") + 1, F.col("number"), F.lit(0)).alias("piece"))
     # A name that may match a text of n characters has n * share / (share + 1) to n * share / (share - 1) of them.
     lengths = F.sequence(F.ceil(size * share / (share + 1)).cast("int"), F.floor(size * share / (share - 1)).cast("int"))
-    theirs = others.where(size > 0).select("id", "text", F.explode(lengths).alias("length")).withColumn(
+    # A name has up to thousands of pieces, so the number of tasks follows from the names, not from their bytes.
+    dealt = others.where(size > 0).repartition(1 + others.count() // NAMES, "id")
+    theirs = dealt.select("id", "text", F.explode(lengths).alias("length")).withColumn(
         "allowed", F.floor(F.col("length") / F.lit(share)).cast("int"))
     theirs = theirs.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("allowed")))).withColumn(
         "shift", F.explode(F.sequence(-F.col("allowed"), F.col("allowed"))))
     held = piece(F.col("text"), F.col("length"), F.col("allowed") + 1, F.col("number"), F.col("shift"))
     theirs = theirs.select(F.col("id").alias("other"), "text", "length", "number", held.alias("piece")).where(
         F.col("piece").isNotNull()).distinct()
-    met = ours.join(theirs, ["length", "number", "piece"]).select("name", "asked", "allowed", "other", "text").distinct()
+    met = ours.join(theirs.hint("merge"), ["length", "number", "piece"]).select("name", "asked", "allowed", "other", "text").distinct()
     edits = F.levenshtein("asked", "text")
     return met.where(edits <= F.col("allowed")).groupBy("name", "other").agg(F.min(edits).alias("edits"))

@@ -5,11 +5,13 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 import statistics
 import unicodedata
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from climaflow.operators.nearest import nearest_distances
 from climaflow.operators.similar_names import similar_names
@@ -224,3 +226,12 @@ def test_stations_moving_together(spark, scale):
     assert got.keys() == want.keys()
     for key, row in want.items():
         assert_close(got[key], row)
+
+
+def test_pieces_of_many_names_are_dealt_out_by_the_number_of_names(spark, capsys):
+    others = spark.range(1600).select("id", F.concat(F.lit("station number "), F.col("id").cast("string")).alias("text"))
+    found = similar_names(spark.createDataFrame([(1, "stationnumber 1234")], "id long, text string"), others)
+    assert {(r["other"], r["edits"]) for r in found.where("edits = 1").collect()} == {(1234, 1)}
+    capsys.readouterr()
+    found.explain()
+    assert re.search(r"hashpartitioning\(id#\d+L?, 4\), REPARTITION_BY_NUM", capsys.readouterr().out)
