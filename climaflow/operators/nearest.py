@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 EARTH_KM = 6371
 LEVELS = 12  # the smallest cubes are about 3 km wide
+PLACES = 500  # whose candidates one task holds on average
 
 
 def _axes() -> list[Column]:
@@ -45,7 +46,8 @@ def nearest_places(places: DataFrame, others: DataFrame, n: int, within: list[st
     The smallest cube around a place with ``n`` others in it bounds the
     distance of the n-th nearest by its diagonal.  Cubes of twice the width are
     wider than that, so the one that holds the place and its 26 neighbours
-    hold all others that can count.
+    hold all others that can count.  As each place meets many others there, the
+    number of tasks follows from the number of places, not from their bytes.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("_level")
     cube = ["_level", "_0", "_1", "_2"]
@@ -59,6 +61,7 @@ def nearest_places(places: DataFrame, others: DataFrame, n: int, within: list[st
     around = searched.select(*within, "name", "lat", "lon", "_level", *_cube(F.col("_level")))
     for axis in cube[1:]:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    around = around.repartition(1 + places.count() // PLACES, *within, *cube)
     km = F.round(distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")), 3)
     met = around.join(dealt, [*within, *cube]).select(*within, "name", "other", km.alias("distance_km"))
     rank = F.row_number().over(Window.partitionBy(*within, "name").orderBy("distance_km", "other"))

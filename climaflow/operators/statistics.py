@@ -13,6 +13,7 @@ from climaflow.functions.dates import utc_date
 
 DAY = 86_400
 SKETCH_SIZE = 800  # ranks are within 0.4 percent with 99 percent confidence
+SERIES_ROWS = 20_000  # pairs and hourly values for each task that correlates them
 SINGULAR = 1e-12  # share of the product of two variances below which they count as one
 
 
@@ -102,15 +103,19 @@ def lagged_correlations(hourly: DataFrame, pairs: DataFrame, lags: range) -> Dat
     ``hourly`` has ``station``, ``hour`` (a number) and ``value``; ``pairs`` has
     ``station`` and ``neighbour``.  A value of the station at an hour meets the
     neighbour's ``lag_hours`` later.  Every pair has a row for each lag; fewer than
-    three meetings or a constant side give a NULL correlation.
+    three meetings or a constant side give a NULL correlation.  Values that meet are
+    dealt out by neighbour before they are summed, so a task holds its own pairs only.
     """
+    tasks = 1 + (pairs.count() + hourly.count()) // SERIES_ROWS
     shifts = F.explode(F.array(*map(F.lit, lags))).alias("lag_hours")
-    ours = pairs.join(hourly, "station").select(
-        "station", "neighbour", F.col("value").alias("x"), "hour", shifts).withColumn("hour", F.col("hour") + F.col("lag_hours"))
-    theirs = hourly.select(F.col("station").alias("neighbour"), "hour", F.col("value").alias("y"))
+    ours = pairs.join(hourly, "station").select("station", "neighbour", F.col("value").alias("x"), "hour")
+    shifted = hourly.repartition(tasks, "station").select(F.col("station").alias("neighbour"), "hour", F.col("value").alias("y"), shifts)
+    theirs = shifted.groupBy("neighbour", (F.col("hour") - F.col("lag_hours")).alias("hour")).agg(
+        F.collect_list(F.struct("lag_hours", "y")).alias("_around"))
+    together = ours.join(theirs.hint("merge"), ["neighbour", "hour"]).repartition(tasks, "neighbour").select("station", "neighbour", "x", F.inline("_around"))
     n = F.count(F.lit(1))
     both = (n >= 3) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    met = ours.join(theirs, ["neighbour", "hour"]).groupBy("station", "neighbour", "lag_hours").agg(
+    met = together.groupBy("station", "neighbour", "lag_hours").agg(
         n.alias("hours"), F.when(both, F.covar_pop("x", "y") / F.sqrt(F.var_pop("x") * F.var_pop("y"))).alias("correlation"))
     return pairs.select("station", "neighbour", shifts).join(met, ["station", "neighbour", "lag_hours"], "left").withColumn(
         "hours", F.coalesce("hours", F.lit(0)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from climaflow.operators.nearest import nearest_distances
 from climaflow.operators.similar_names import similar_names
-from climaflow.operators.statistics import regression, time_weighted_means
+from climaflow.operators.statistics import lagged_correlations, regression, time_weighted_means
 from tests import bruteforce as B
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -235,3 +235,14 @@ def test_pieces_of_many_names_are_dealt_out_by_the_number_of_names(spark, capsys
     capsys.readouterr()
     found.explain()
     assert re.search(r"hashpartitioning\(id#\d+L?, 4\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_sums_of_many_pairs_are_dealt_out_by_neighbour(spark, capsys):
+    hourly = spark.range(50_000).selectExpr("id % 500 AS station", "id div 500 AS hour", "CAST(id div 500 AS double) AS value")
+    pairs = spark.range(500).selectExpr("id AS station", "(id + 1) % 500 AS neighbour")
+    found = lagged_correlations(hourly, pairs, range(-1, 2))
+    rows = found.groupBy("lag_hours", "hours", F.round("correlation", 6)).count().collect()
+    assert sorted(map(tuple, rows)) == [(-1, 99, 1.0, 500), (0, 100, 1.0, 500), (1, 99, 1.0, 500)]
+    capsys.readouterr()
+    found.explain()
+    assert re.search(r"hashpartitioning\(neighbour#\d+L?, 3\), REPARTITION_BY_NUM", capsys.readouterr().out)
