@@ -69,20 +69,25 @@ def terms_of(words: list[bytes] | tuple[bytes, ...]) -> np.ndarray:
 
 
 def counted_terms(texts: DataFrame) -> DataFrame:
-    """How often each whole text has each term, for up to ROWS ``texts`` in a row.
+    """How often each whole text has each term.
 
-    ``cells`` are the places above 0 in a table with a line for each text and a column
-    for each term, ``n`` their values, both as 32-bit integers.
+    ``terms`` are those that occur, ``n`` their counts, both as 32-bit integers, and
+    ``texts`` is the number of texts in the row: one, since Spark sends Python up to
+    10,000 rows at once, and rows of many texts would fill an executor's memory.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 found = [np.unique(terms_of(words_of(text.as_py())), return_counts=True) for text in batch.column(0).slice(start, ROWS)]
-                cells = np.concatenate([line * TERMS + terms for line, (terms, _) in enumerate(found)]).astype(np.int32)
-                n = np.concatenate([n for _, n in found]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({"texts": pa.array([len(found)], pa.int32()), "cells": [cells.tobytes()], "n": [n.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"texts": pa.array([1] * len(found), pa.int32()), "terms": [terms.tobytes() for terms, _ in found],
+                                                  "n": [n.astype(np.int32).tobytes() for _, n in found]})
 
-    return stored(texts.select("text").mapInArrow(count, "texts int, cells binary, n binary"), "counted-terms")
+    return stored(texts.select("text").mapInArrow(count, "texts int, terms binary, n binary"), "counted-terms")
+
+
+def _joined(numbers: pa.Array) -> np.ndarray:
+    """The 32-bit integers of all rows."""
+    return np.frombuffer(b"".join(numbers.to_pylist()), np.int32)
 
 
 def _summed(rows: DataFrame, total_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
@@ -108,9 +113,9 @@ def inverse_frequencies(rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(TERMS + 1)  # the last counts the texts
         for batch in batches:
-            for texts, cells in zip(batch["texts"], batch["cells"]):
-                total[:-1] += np.bincount(np.frombuffer(cells.as_py(), np.int32) % TERMS, minlength=TERMS)
-                total[-1] += texts.as_py()
+            for start in range(0, batch.num_rows, ROWS):
+                total[:-1] += np.bincount(_joined(batch["terms"].slice(start, ROWS)), minlength=TERMS)
+            total[-1] += batch["texts"].to_numpy().sum()
         return total
 
     *counted, texts = _summed(rows, count)
@@ -137,14 +142,15 @@ def latent_terms(rows: DataFrame, idf: np.ndarray) -> np.ndarray:
         idf, directions = sent.value
         total, weights = np.zeros_like(directions), np.zeros((ROWS, TERMS), np.float32)
         for batch in batches:
-            for cells, n in zip(batch["cells"], batch["n"]):
-                cells = np.frombuffer(cells.as_py(), np.int32)
-                lines, terms = np.divmod(cells, TERMS)
-                weight = np.frombuffer(n.as_py(), np.int32) * idf[terms]
+            for start in range(0, batch.num_rows, ROWS):
+                held = batch["terms"].slice(start, ROWS)
+                terms = _joined(held)
+                lines = np.repeat(np.arange(len(held)), [len(t) // terms.itemsize for t in held.to_pylist()])
+                weight = _joined(batch["n"].slice(start, ROWS)) * idf[terms]
                 lengths = np.sqrt(np.bincount(lines, weight * weight, ROWS))
-                weights.reshape(-1)[cells] = weight / lengths[lines]
+                weights[lines, terms] = weight / lengths[lines]
                 total += weights.T @ (weights @ directions)
-                weights.reshape(-1)[cells] = 0
+                weights[lines, terms] = 0
         return total.reshape(-1)
 
     directions = np.random.default_rng(0).standard_normal((TERMS, RANK + SPARE)).astype(np.float32)

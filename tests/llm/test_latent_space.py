@@ -25,6 +25,7 @@ def test_every_word_of_every_text_shapes_the_latent_space(spark):
     got = rows.toPandas()
     assert got["texts"].sum() == len(table)
     assert sum(np.frombuffer(n, np.int32).sum() for n in got["n"]) == table.sum()
+    assert max(map(len, got["n"])) == 4 * (table > 0).sum(axis=1).max()  # no row holds the terms of several texts
     idf = inverse_frequencies(rows)
     assert np.allclose(idf, np.log((len(table) + 1) / ((table > 0).sum(axis=0) + 1)) + 0.01, atol=1e-5)
     weights = table[:len(texts)] * idf
