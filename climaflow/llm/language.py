@@ -15,7 +15,6 @@ UNKNOWN = "und"
 BUCKET_BITS = 16
 SIZES = (1, 2, 3)
 CHUNK_CHARS = 1 << 18  # characters hashed at a time
-_DRAWS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -61,21 +60,11 @@ def hashed_ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return found, starts
 
 
-def _balanced(examples: DataFrame, rows_per_language: int) -> DataFrame:
-    """At most about ``rows_per_language`` rows of each language, chosen by a hash of their text."""
-    counts = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
-    if not counts:
-        return examples
-    limits = [x for lang, n in counts.items() for x in (F.lit(lang), F.lit(int(_DRAWS * min(1, rows_per_language / n))))]
-    return examples.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < F.create_map(*limits)[F.col("lang")])
+def train(examples: DataFrame) -> LanguageModel:
+    """Fits the model on ``text`` and ``lang`` of all examples; rows without either are ignored.
 
-
-def train(examples: DataFrame, rows_per_language: int = 10_000) -> LanguageModel:
-    """Fits the model on ``text`` and ``lang``; rows without either are ignored.
-
-    The number of languages and ``rows_per_language`` bound the rows that are
-    read in full.  All languages count as equally frequent, since the corpus
-    to be judged need not be mixed like the examples.
+    All languages count as equally frequent, since the corpus to be judged
+    need not be mixed like the examples.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -93,7 +82,7 @@ def train(examples: DataFrame, rows_per_language: int = 10_000) -> LanguageModel
                 names=["lang", "bucket", "n"])
 
     known = examples.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counted = _balanced(known, rows_per_language).mapInArrow(count, "lang string, bucket int, n long")
+    counted = known.mapInArrow(count, "lang string, bucket int, n long")
     sums: pd.DataFrame = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(sums["lang"].unique()))
     table = np.ones((len(languages), 1 << BUCKET_BITS))
