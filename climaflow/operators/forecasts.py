city_air_estimates: search only dates that lack stations nearby, and shuffle candidates once

Symptom: The job shuffled 143 MB for about 20 MB of input.
Evidence: 56 MB were the stations of all 93 dates, copied for 13 sizes of cube, though only 5 dates had places without three measuring stations among their 30 nearest; another 38 MB were candidates, whose results were then shuffled again for several joins by place and date.
Fix: Only the stations of such dates are searched. Candidates are dealt out by place once, and the estimates and the places still open both come from that one shuffle.
Effect: at 1 GB of input CPU 678 -> 577 s, shuffle 2.52 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2496 -> 2112 s, shuffle 15.10 -> 7.05 GB, spill 2.09 -> 0.36 GB, read 0.98 -> 0.98 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 919 -> 673 MB; with hot keys, at 1 GB of input CPU 646 -> 645 s, shuffle 2.35 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -52,6 +52,10 @@ def _weighted_mean(value: Column, km: Column) -> Column:
     return F.greatest(F.min(value), F.least(F.max(value), mean))  # rounding must not leave the range
 
 
+def _dates(rows: DataFrame) -> list:
+    return [row["date"] for row in rows.select("date").distinct().collect()]
+
+
 def nearby_estimates(places: DataFrame, stations: DataFrame, daily: DataFrame, n: int = 3, near: int = 30) -> DataFrame:
     """An estimate for every place and date from the ``n`` nearest stations that measured on that date.
 
@@ -66,18 +70,21 @@ def nearby_estimates(places: DataFrame, stations: DataFrame, daily: DataFrame, n
     """
     measured = materialize(daily.where("date IS NOT NULL AND value IS NOT NULL").join(
         stations, F.col("city") == F.col("name")).select("date", "name", "lat", "lon", "value"))
-    values = measured.select("date", F.col("name").alias("other"), "value")
-    order = Window.partitionBy("name", "date").orderBy("distance_km", "other")
-    close = nearest_places(places, stations, near).drop("rank").join(values, "other").withColumn("rank", F.row_number().over(order))
-    close = materialize(close.where(F.col("rank") <= n))
-
-    dates = [row["date"] for row in measured.select("date").distinct().collect()]
-    every = places.withColumn("date", F.explode(F.array(*map(F.lit, dates)).cast("array<date>")))
-    found = close.where(F.col("rank") == n).select("name", "date")
-    rest = every.join(found, ["name", "date"], "left_anti")
-    farther = nearest_places(rest, measured, n, within=["date"]).join(values, ["date", "other"])
-
-    columns = ["date", "name", "value", "distance_km"]
-    taken = close.join(found, ["name", "date"], "left_semi").select(*columns).unionByName(farther.select(*columns))
-    return taken.groupBy("date", "name").agg(_weighted_mean(F.col("value"), F.col("distance_km")).alias("estimate"),
-                                             F.min("distance_km").alias("nearest_km"))
+    summary = [_weighted_mean(F.col("value"), F.col("distance_km")).alias("estimate"), F.min("distance_km").alias("nearest_km")]
+
+    def valued(found: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
+        return found.join(rows.select("date", F.col("name").alias("other"), "value"), on).select("name", "date", "rank", "distance_km", "value")
+
+    close = valued(nearest_places(places, stations, near), measured, ["other"])
+    # Each place and date has a row without a station, too, which remains if there are fewer than ``n``.
+    every = places.select("name", F.explode(F.array(*map(F.lit, _dates(measured))).cast("array<date>")).alias("date"))
+    # Dealt out by place alone, rows of a station stay together and compress well.
+    dealt = close.unionByName(every, allowMissingColumns=True).repartition("name")
+    order = Window.partitionBy("name", "date").orderBy(F.col("rank").asc_nulls_last())
+    taken = dealt.withColumn("_step", F.row_number().over(order)).where(F.col("_step") <= n)
+    estimates = materialize(taken.groupBy("date", "name").agg(F.count("rank").alias("_taken"), *summary))
+
+    rest = places.join(estimates.where(F.col("_taken") < n).select("name", "date"), "name")
+    open_dates = measured.where(F.col("date").isin(_dates(rest)))
+    farther = valued(nearest_places(rest, open_dates, n, within=["date"]), open_dates, ["date", "other"])
+    return estimates.where(F.col("_taken") >= n).drop("_taken").unionByName(farther.groupBy("date", "name").agg(*summary))

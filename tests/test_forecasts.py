@@ -8,6 +8,7 @@ import random
 import pytest
 
 from climaflow.operators.forecasts import nearby_estimates, next_day_forecasts
+from climaflow.operators.nearest import nearest_places
 from tests.conftest import data_dir
 from tests.jobs import job
 from tests.test_analysis import EPOCH, kilometres, located, rows_of
@@ -128,6 +129,23 @@ def test_nearby_estimates(spark, near):
     assert_close_rows(got, plain_estimates(places, stations, daily))
 
 
+def test_only_dates_with_too_few_stations_nearby_are_searched(spark, monkeypatch):
+    start, searched = dt.date(2025, 1, 1), []
+
+    def nearest(places, others, n, within=()):
+        if within:
+            searched.extend(map(tuple, others.select("date", "name").collect()))
+        return nearest_places(places, others, n, within)
+
+    monkeypatch.setattr("climaflow.operators.forecasts.nearest_places", nearest)
+    stations = {f"s{i}": (10.0, float(i)) for i in range(12)}
+    daily = {(start + i * DAY, s): float(i) for i in range(5) for s in stations} | {(start + 5 * DAY, "s11"): 3.0, (start + 5 * DAY, "s10"): 4.0}
+    table = spark.createDataFrame([(k, *v) for k, v in stations.items()], "name string, lat double, lon double")
+    got = nearby_estimates(table, table, spark.createDataFrame([(*k, v) for k, v in daily.items()], DAILY), near=4).collect()
+    assert_close_rows(got, plain_estimates(stations, stations, daily))
+    assert sorted(searched) == [(start + 5 * DAY, "s10"), (start + 5 * DAY, "s11")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_city_air_estimates(spark, scale):
     assert_close_rows(job("city_air_estimates")(spark, data_dir(scale)).collect(), plain_estimates(*located(scale), daily_aqi(scale)))
